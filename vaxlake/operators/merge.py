@@ -23,10 +23,12 @@ ROW_KEY = "row_key"
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write to ``path`` has committed (its _SUCCESS marker exists)."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(marker)
+    """True once a write to ``path`` has committed data (a visible file or partition)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
 
 
 def keyed(rows: DataFrame) -> DataFrame:

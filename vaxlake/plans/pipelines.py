@@ -258,3 +258,16 @@ def end_to_end_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
                               read_table(spark, base_dir, "search_responses"),
                               new_work_dir(spark, "refresh"))
 
+
+
+def serialize_envelopes(pages: DataFrame) -> DataFrame:
+    """Each bronze envelope as its one-line JSON text, the id list kept as JSON strings.
+
+    A null list is written as ``"id": null``; parsing the text gives back the
+    exact list.
+    """
+    return pages.select("object_key", to_json_keep_nulls(F.struct(F.col("id"))).alias("envelope"))
+
+
+def serialize_envelopes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serialize_envelopes(read_table(spark, base_dir, "bronze_pages"))

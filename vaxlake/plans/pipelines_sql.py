@@ -71,3 +71,9 @@ mi as (select slice_day, count(distinct b) as missing from k k1 where b is not n
 select d.slice_day, coalesce(bronze_ids, 0) as bronze_ids, coalesce(silver_ids, 0) as silver_ids,
   coalesce(missing, 0) as missing
 from days d left join bi using (slice_day) left join si using (slice_day) left join mi using (slice_day)"""
+
+SERIALIZE_ENVELOPES_SQL = "select object_key, json_object('id', id)::varchar as envelope from bronze_pages"
+
+BRONZE_TO_SILVER_SQL = "select distinct " + ", ".join(
+    _duckdb_typed(f, _source_text(f)) + f' as "{silver_name(f)}"' for f in RECORD_FIELDS
+) + f" from ({_BRONZE_HITS_SQL}) b"
