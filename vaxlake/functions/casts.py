@@ -34,8 +34,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _integer_part(c: Column | str) -> Column:
-    text = F.trim(_col(c))
-    return F.when(text.rlike(INTEGER_TEXT), F.regexp_extract(text, INTEGER_TEXT, 1))
+    # regexp_extract gives '' when the text does not match, which casts to NULL.
+    return F.regexp_extract(F.trim(_col(c)), INTEGER_TEXT, 1)
 
 
 def to_int(c: Column | str) -> Column:

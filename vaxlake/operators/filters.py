@@ -18,7 +18,10 @@ HOME_STATE = "paciente_endereco_uf"
 
 
 def date_range_condition(ts: Column | str, start=None, end=None) -> Column | None:
-    """``start <= ts < end``; an unset bound is not checked. NULL times never match."""
+    """``start <= ts < end``; an unset bound is not checked, and None when neither is set.
+
+    With a bound, NULL times never match.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
     cond = None
     if start is not None:
@@ -26,8 +29,6 @@ def date_range_condition(ts: Column | str, start=None, end=None) -> Column | Non
     if end is not None:
         upper = c < timestamp_literal(end)
         cond = upper if cond is None else cond & upper
-    if cond is None:
-        cond = c.isNotNull()
     return cond
 
 
@@ -38,7 +39,10 @@ def filter_dashboard(df: DataFrame, start=None, end=None, states=None,
     States match exactly (case counts; NULL never matches). The comparison is
     on the raw column so Parquet can push it down to the scan.
     """
-    out = df.where(date_range_condition(ts_col, start, end))
+    out = df
+    cond = date_range_condition(ts_col, start, end)
+    if cond is not None:
+        out = out.where(cond)
     if states:
         out = out.where(F.col(state_col).isin(list(states)))
     return out
