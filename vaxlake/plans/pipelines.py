@@ -24,6 +24,7 @@ from vaxlake.plans.ingest import ingest_report, response_hits
 from vaxlake.schema import RECORD_FIELDS, SILVER_COLUMNS, silver_name
 from vaxlake.session import new_work_dir
 from vaxlake.sources.bronze import read_envelopes, write_hit_pages
+from vaxlake.sources.search import paged_search_scan
 from vaxlake.sources.silver import read_silver, register_table, write_silver
 from vaxlake.sources.tables import read_table
 
@@ -180,11 +181,29 @@ def backfill(responses: DataFrame, bronze_path: str, start=INGEST_START, end=ING
     """
     in_range = responses.where((F.col("slice_day") >= date_literal(start)) &
                                (F.col("slice_day") < date_literal(end)))
-    hits = response_hits(in_range, keep=["slice_day"])
+    hits = response_hits(in_range, keep=["slice_day"]).select(
+        "slice_day", "hit_id", F.col("sort_value").alias("index_ms"), F.col("hit_text").alias("hit"))
+    return store_hits(hits, bronze_path, size)
+
+
+def store_hits(hits: DataFrame, bronze_path: str, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
+    """Write each distinct (slice_day, hit_id) once as bronze pages; read them back.
+
+    Input columns: slice_day, hit_id, index_ms, hit (JSON text). A hit that
+    several runs or retries received is one row; its text is the same in
+    each, and the smallest is kept so reruns write identical files.
+    """
     distinct = hits.where(F.col("hit_id").isNotNull()).groupBy("slice_day", "hit_id").agg(
-        F.min("sort_value").alias("index_ms"), F.min("hit_text").alias("hit"))
+        F.min("index_ms").alias("index_ms"), F.min("hit").alias("hit"))
     write_hit_pages(pack_hit_pages(distinct, size), bronze_path)
-    return stored_hits(responses.sparkSession, bronze_path)
+    return stored_hits(hits.sparkSession, bronze_path)
+
+
+def backfill_from_search(spark: SparkSession, url: str, bronze_path: str, start=INGEST_START,
+                         end=INGEST_END, size: int = BRONZE_PAGE_SIZE, **options) -> DataFrame:
+    """Backfill a date range from the live search service into bronze."""
+    hits = paged_search_scan(spark, url, start, end, **options)
+    return store_hits(hits.select("slice_day", "hit_id", "index_ms", "hit"), bronze_path, size)
 
 
 def stored_hits(spark: SparkSession, bronze_path: str) -> DataFrame:
