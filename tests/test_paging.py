@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from vaxlake.operators.paging import (first_page, keyset_page, pack_pages, page_walk,
+from vaxlake.operators.paging import (first_page, keyset_page, pack_pages, page_walk, ranked,
                                       search_pairs)
 from vaxlake.plans.pipelines import pack_hit_pages
 
@@ -63,3 +63,18 @@ def test_pack_hit_pages_keeps_order(spark):
     pages = sorted(pack_hit_pages(df, 3).collect(), key=lambda r: r["page"])
     assert [len(p["hits"]) for p in pages] == [3, 3, 1]
     assert pages[2]["hits"] == ['{"_id": "h06"}']
+
+
+def test_rank_spreads_a_hot_day_and_stays_exact(spark):
+    rnd = random.Random(11)
+    days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
+    # Day 2 holds most rows; many share an index time.
+    data = {(days[1] if rnd.random() < 0.8 else rnd.choice(days), rnd.randrange(50), f"h{i:05d}")
+            for i in range(3000)}
+    df = spark.createDataFrame(sorted(data), "slice_day date, index_ms long, hit_id string")
+    got = sorted((r["slice_day"], r["index_ms"], r["hit_id"], r["rank"]) for r in ranked(df, ["slice_day"]).collect())
+    expected = []
+    for day in days:
+        rows = sorted((t, h) for d, t, h in data if d == day)
+        expected += [(day, t, h, i) for i, (t, h) in enumerate(rows)]
+    assert got == sorted(expected)

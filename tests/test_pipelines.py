@@ -128,3 +128,14 @@ def test_quarantine_and_silver_split_every_row(spark, data_root, tmp_path):
 def test_register_table_helper(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "t"))
     assert register_table(spark, "tiny_numbers", str(tmp_path / "t")).count() == 3
+
+
+def test_dashboard_filter_prunes_day_partitions(spark, data_root, tmp_path):
+    from vaxlake.plans.dashboard import dose_totals
+    hits = hits_table(spark, f"{data_root}/sf0.001")
+    table = p.silver_partitioned_by_day(hits, str(tmp_path / "by_day"))
+    q = dose_totals(table, "2022-01-10", "2022-01-12")
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(app_day" in plan and "app_day" in plan.split("PartitionFilters")[1][:200]
+    expected = dose_totals(silver_table(spark, f"{data_root}/sf0.001"), "2022-01-10", "2022-01-12")
+    assert normalized(q.collect()) == normalized(expected.collect())

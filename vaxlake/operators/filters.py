@@ -14,6 +14,7 @@ INGEST_START = dt.date(2022, 1, 1)
 INGEST_END = dt.date(2022, 4, 1)
 
 APPLIED_AT = "vacina_dataAplicacao"
+APP_DAY = "app_day"
 HOME_STATE = "paciente_endereco_uf"
 
 
@@ -32,6 +33,22 @@ def date_range_condition(ts: Column | str, start=None, end=None) -> Column | Non
     return cond
 
 
+def app_day_condition(start=None, end=None) -> Column:
+    """The same range on a day-partitioned table's ``app_day`` column.
+
+    A timestamp predicate does not prune partitions of a derived date
+    column, so the filter also bounds the day; both hold for every row the
+    timestamp range keeps.
+    """
+    day = F.col(APP_DAY)
+    cond = day.isNotNull()
+    if start is not None:
+        cond = cond & (day >= F.to_date(timestamp_literal(start)))
+    if end is not None:
+        cond = cond & (day <= F.to_date(timestamp_literal(end)))
+    return cond
+
+
 def filter_dashboard(df: DataFrame, start=None, end=None, states=None,
                      ts_col: str = APPLIED_AT, state_col: str = HOME_STATE) -> DataFrame:
     """Apply the dashboard filters: date range, then the states if any are given.
@@ -43,6 +60,8 @@ def filter_dashboard(df: DataFrame, start=None, end=None, states=None,
     cond = date_range_condition(ts_col, start, end)
     if cond is not None:
         out = out.where(cond)
+        if APP_DAY in df.columns:
+            out = out.where(app_day_condition(start, end))
     if states:
         out = out.where(F.col(state_col).isin(list(states)))
     return out

@@ -54,12 +54,36 @@ def keyset_page(pairs: DataFrame, index_ms: int, hit_id: str, size: int = 100) -
 def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     """0-based rank of each pair in search order, within each group of ``by``.
 
-    A day slice is the unit of paging, as in the source, which serves a
-    day's pages in sequence: each group is ranked by one sort-based window
-    task that streams its rows.
+    A distributed rank, so that one busy day slice is spread over many
+    tasks instead of one window partition:
+
+    1. range-partition on (group, index_ms, hit_id) and sort within each
+       partition; partition i then holds keys below those of partition i+1,
+       and ``monotonically_increasing_id`` numbers rows in that order;
+    2. count rows per (partition, group): a table of at most
+       partitions + groups rows;
+    3. a group's offset in a partition is the count of its rows in earlier
+       partitions (a window over that small table), joined back as a
+       broadcast whose size is bounded by the same figure.
+
+    The (group, index_ms, hit_id) keys must be unique, which makes the
+    partitioning and numbering deterministic, so both uses of the sorted
+    rows see the same partitions.
     """
-    w = Window.partitionBy(*(by or [])).orderBy(*_order())
-    return pairs.withColumn("rank", F.row_number().over(w) - 1)
+    by = by or []
+    spark = pairs.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) for c in by] + [F.col(INDEX_MS), F.col(HIT_ID)]
+    numbered = (pairs.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_row", F.monotonically_increasing_id()))
+    counts = numbered.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *by, "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    joined = numbered.join(F.broadcast(offsets), ["_part", *by])
+    rank = F.col("_offset") + F.col("_row") - F.col("_first")
+    return joined.withColumn("rank", rank).drop("_part", "_row", "_first", "_offset")
 
 
 def page_walk(pairs: DataFrame, size: int = 100) -> DataFrame:
