@@ -84,3 +84,18 @@ def test_empty_range(spark, tmp_path):
 def test_rows_carry_raw_hit_json(spark, tmp_path):
     row = scan(spark, tmp_path, day_hits(1)).where(F.col("pos") == 0).first()
     assert json.loads(row["hit"])["_id"] == "d00" and row["page"] == 0
+
+
+def test_busy_day_split_into_slices_returns_each_hit_once(spark, tmp_path):
+    hits = [make_hit(f"d{i:03d}", f"2022-01-01T{i % 24:02d}:{i % 60:02d}:00", f"2022-01-02T00:{i % 60:02d}:00")
+            for i in range(100)]
+    df = scan(spark, tmp_path, hits, slices_per_day=4)
+    assert df.rdd.getNumPartitions() == 4
+    ids = [r[0] for r in df.select("hit_id").collect()]
+    assert sorted(ids) == sorted(h["_id"] for h in hits) and len(ids) == len(set(ids))
+    assert sorted(r[0] for r in df.select("day_part").distinct().collect()) == [0, 1, 2, 3]
+
+
+def test_partition_cap_bounds_concurrent_requests(spark, tmp_path):
+    df = scan(spark, tmp_path, day_hits(5), start="2022-01-01", end="2022-01-11", max_partitions=3)
+    assert df.rdd.getNumPartitions() == 3 and df.count() == 5

@@ -17,7 +17,11 @@ after that the task fails, and Spark's task retries then fail the job.
 Options: ``url``, ``start``, ``end`` (yyyy-MM-dd, end exclusive),
 ``date_field`` (default ``vacina_dataAplicacao``), ``sort_field`` (default
 ``@timestamp``), ``tiebreak_field`` (default ``document_id``),
-``page_size`` (default 10000), ``max_retries`` (default 5), ``timeout``
+``page_size`` (default 10000), ``slices_per_day`` (default 1: split each
+day into that many equal application-time ranges, each its own partition
+and cursor chain, so a busy day is fetched in parallel), ``max_partitions``
+(default unset: cap the number of concurrent tasks, and so of concurrent
+requests, by giving each task several slices in turn), ``max_retries`` (default 5), ``timeout``
 seconds (default 60), ``backoff`` seconds (default 1), ``auth_env`` (name
 of an environment variable on the executors holding an Authorization
 header value), and ``fetcher`` (``module:function`` taking the request
@@ -38,13 +42,28 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-SCHEMA = "slice_day date, page int, pos int, hit_id string, index_ms bigint, hit string"
+SCHEMA = "slice_day date, day_part int, page int, pos int, hit_id string, index_ms bigint, hit string"
+
+
+class SliceUnit:
+    """One cursor chain: a day, or one of ``parts`` equal time ranges of a day."""
+
+    def __init__(self, day: str, part: int, parts: int):
+        self.day, self.part, self.parts = day, part, parts
+
+    def bounds(self) -> tuple[str, str]:
+        base = dt.datetime.fromisoformat(self.day)
+        lower = base + dt.timedelta(seconds=86400 * self.part // self.parts)
+        upper = base + dt.timedelta(seconds=86400 * (self.part + 1) // self.parts)
+        return lower.isoformat(timespec="seconds"), upper.isoformat(timespec="seconds")
 
 
 class DayPartition(InputPartition):
-    def __init__(self, day: str):
-        super().__init__(day)
-        self.day = day
+    """The cursor chains one task reads, in sequence."""
+
+    def __init__(self, units: list[SliceUnit]):
+        super().__init__(units)
+        self.units = units
 
 
 def http_fetch(body: dict, options: dict, attempt: int) -> tuple[int, str]:
@@ -69,13 +88,13 @@ def _load_fetcher(spec: str | None):
     return getattr(importlib.import_module(module), name)
 
 
-def day_query(day: str, options: dict, cursor: list | None) -> dict:
-    """The search body for one page of one day."""
+def day_query(unit: SliceUnit, options: dict, cursor: list | None) -> dict:
+    """The search body for one page of one day (or part of a day)."""
     date_field = options.get("date_field", "vacina_dataAplicacao")
-    next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    lower, upper = unit.bounds()
     body = {
         "size": int(options.get("page_size", 10000)),
-        "query": {"range": {date_field: {"gte": f"{day}T00:00:00", "lt": f"{next_day}T00:00:00"}}},
+        "query": {"range": {date_field: {"gte": lower, "lt": upper}}},
         "sort": [{options.get("sort_field", "@timestamp"): "asc"},
                  {options.get("tiebreak_field", "document_id"): "asc"}],
     }
@@ -100,8 +119,12 @@ class PagedSearchReader(DataSourceReader):
     def partitions(self):
         start = dt.date.fromisoformat(self.options["start"])
         end = dt.date.fromisoformat(self.options["end"])
-        n_days = max((end - start).days, 0)
-        return [DayPartition((start + dt.timedelta(days=i)).isoformat()) for i in range(n_days)]
+        parts = max(int(self.options.get("slices_per_day", 1)), 1)
+        units = [SliceUnit((start + dt.timedelta(days=i)).isoformat(), k, parts)
+                 for i in range(max((end - start).days, 0)) for k in range(parts)]
+        cap = int(self.options.get("max_partitions", 0)) or len(units)
+        groups = [units[i::cap] for i in range(min(cap, len(units)))]
+        return [DayPartition(g) for g in groups]
 
     def _fetch_page(self, fetch, body: dict) -> list:
         retries = int(self.options.get("max_retries", 5))
@@ -125,16 +148,20 @@ class PagedSearchReader(DataSourceReader):
         if partition is None:
             return
         fetch = _load_fetcher(self.options.get("fetcher"))
-        day = dt.date.fromisoformat(partition.day)
+        for unit in partition.units:
+            yield from self._read_unit(fetch, unit)
+
+    def _read_unit(self, fetch, unit: SliceUnit) -> Iterator[tuple]:
+        day = dt.date.fromisoformat(unit.day)
         cursor, page = None, 0
         while True:
-            hits = self._fetch_page(fetch, day_query(partition.day, self.options, cursor))
+            hits = self._fetch_page(fetch, day_query(unit, self.options, cursor))
             if not hits:
                 return
             for pos, h in enumerate(hits):
                 sort = h.get("sort") or [None]
                 index_ms = sort[0] if isinstance(sort[0], int) else None
-                yield (day, page, pos, h.get("_id"), index_ms, json.dumps(h, ensure_ascii=False))
+                yield (day, unit.part, page, pos, h.get("_id"), index_ms, json.dumps(h, ensure_ascii=False))
             cursor = hits[-1].get("sort")
             if cursor is None:
                 raise RuntimeError("a hit has no sort values; the service must sort the search")
