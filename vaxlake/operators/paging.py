@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import date_literal
+from vaxlake.session import checkpoint_dir
 
 INDEX_MS = "index_ms"
 HIT_ID = "hit_id"
@@ -66,17 +67,21 @@ def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
        partitions (a window over that small table), joined back as a
        broadcast whose size is bounded by the same figure.
 
-    The (group, index_ms, hit_id) keys must be unique, which makes the
-    partitioning and numbering deterministic, so both uses of the sorted
-    rows see the same partitions.
+    The range partitioner's bounds come from a sample whose result depends
+    on the order rows arrive in, which after a shuffle is not fixed; the
+    numbered rows are therefore checkpointed to the shared checkpoint
+    folder once, so the counts and the rows they are joined to agree, also
+    when an executor is lost.
     """
     by = by or []
     spark = pairs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) for c in by] + [F.col(INDEX_MS), F.col(HIT_ID)]
+    checkpoint_dir(spark)
     numbered = (pairs.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_row", F.monotonically_increasing_id()))
+                .withColumn("_row", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     counts = numbered.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *by, "_first",
