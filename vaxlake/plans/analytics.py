@@ -276,6 +276,35 @@ def latest_version_per_document_with_label(silver: DataFrame) -> DataFrame:
     return latest.select(DOCUMENT, APPLIED_AT, DOSE_LABEL, deleted.alias("deleted"))
 
 
+def doses_per_week_by_manufacturer(rows: DataFrame) -> DataFrame:
+    """Doses and distinct patients per manufacturer per UTC week (weeks start on Monday).
+
+    A supply-planning series: how many doses of each manufacturer's vaccine
+    were applied each week.
+    """
+    week = F.date_trunc("week", F.col(APPLIED_AT)).cast("date")
+    return rows.groupBy(week.alias("week_start"), "vacina_fabricante_nome").agg(
+        F.count(F.lit(1)).alias("doses"), F.count_distinct(PATIENT).alias("patients"))
+
+
+def booster_uptake_by_age_band(rows: DataFrame) -> DataFrame:
+    """Per age band: patients vaccinated, patients with a booster, and the booster share.
+
+    A patient's band is the age on their latest row (ties to the greatest
+    age); a booster is a row of category Terceira or Quarta Dose. One
+    per-patient aggregate, then a grouping by band.
+    """
+    cat = dose_category(DOSE_LABEL, keep_unmapped=False)
+    per_patient = rows.where(F.col(PATIENT).isNotNull()).groupBy(PATIENT).agg(
+        F.max(F.struct(F.unix_micros(APPLIED_AT).alias("ts"), F.col("paciente_idade").alias("age")))
+        .alias("latest"),
+        F.max(cat.isin(THIRD, FOURTH).cast("int")).alias("booster"))
+    bands = per_patient.groupBy(age_band(F.col("latest.age")).alias("age_band")).agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.sum(F.coalesce("booster", F.lit(0))).cast("long").alias("with_booster"))
+    return bands.withColumn("booster_share", F.col("with_booster") / F.col("patients"))
+
+
 # Jobs over the tables under a base folder. Windowed jobs keep rows applied
 # in the ingest window; the others read all of silver.
 
@@ -361,3 +390,11 @@ def latest_version_per_document_job(spark: SparkSession, base_dir: str) -> DataF
 
 def active_dose_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return active_dose_totals(silver_table(spark, base_dir), INGEST_START, INGEST_END)
+
+
+def doses_per_week_by_manufacturer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return doses_per_week_by_manufacturer(silver_in_window(spark, base_dir))
+
+
+def booster_uptake_by_age_band_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return booster_uptake_by_age_band(silver_in_window(spark, base_dir))

@@ -138,3 +138,20 @@ ACTIVE_DOSE_TOTALS_SQL = f"""select {category_sql('vacina_descricao_dose')} as v
 where not (dt_deleted is not null or coalesce(status = 'entered-in-error', false))
   and vacina_dataAplicacao >= timestamp '2022-01-01 00:00:00'
   and vacina_dataAplicacao < timestamp '2022-04-01 00:00:00' group by 1"""
+
+DOSES_PER_WEEK_BY_MANUFACTURER_SQL = f"""select cast(date_trunc('week', vacina_dataAplicacao) as date) as week_start,
+  vacina_fabricante_nome, count(*) as doses, count(distinct paciente_id) as patients from {W} group by 1, 2"""
+
+_AGE_BAND_SQL = """case
+  when age is null or age < 0 then 'unknown'
+  when age <= 11 then '0-11' when age <= 17 then '12-17' when age <= 29 then '18-29'
+  when age <= 39 then '30-39' when age <= 49 then '40-49' when age <= 59 then '50-59'
+  when age <= 69 then '60-69' when age <= 79 then '70-79' else '80+' end"""
+
+BOOSTER_UPTAKE_BY_AGE_BAND_SQL = f"""with p as (
+  select paciente_id,
+    (array_agg(paciente_idade order by vacina_dataAplicacao desc, paciente_idade desc nulls last))[1] as age,
+    max(case when {CATEGORY_NULL} in ('Terceira Dose', 'Quarta Dose') then 1 else 0 end) as booster
+  from {W} where paciente_id is not null group by 1)
+select {_AGE_BAND_SQL} as age_band, count(*) as patients, cast(sum(booster) as bigint) as with_booster,
+  sum(booster) / count(*) as booster_share from p group by 1"""

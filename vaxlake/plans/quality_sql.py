@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vaxlake.plans.silver_sql import _duckdb_typed
+from vaxlake.plans.silver_sql import SILVER_ROWS_SQL, _duckdb_typed
 from vaxlake.schema import CAST_FIELDS
 
 CAST_DOUBLE_COLUMNS_SQL = """select age_text, case when regexp_matches(trim(age_text),
@@ -41,3 +41,12 @@ SLICE_DAY_MISMATCH_SQL = f"""with r as (select slice_day,
   {_duckdb_typed('vacina_dataAplicacao', 'source.vacina_dataAplicacao')} as app from dose_hits)
 select slice_day, count(*) as rows, count(*) filter (where app is null) as null_time,
   count(*) filter (where app is not null and cast(app as date) <> slice_day) as other_day from r group by 1"""
+
+UNMAPPED_DOSE_LABELS_SQL = f"""with mapped(label) as (values ('1° Dose'), ('1ª Dose'), ('Dose'), ('Única'),
+  ('2° Dose'), ('2ª Dose'), ('3ª Dose'), ('Dose Adicional'), ('1º Reforço'), ('Reforço'), ('4ª Dose'),
+  ('2º Reforço')),
+u as (select vacina_descricao_dose as label, count(*) as rows from ({SILVER_ROWS_SQL})
+      where vacina_descricao_dose is null or vacina_descricao_dose not in (select label from mapped) group by 1)
+select u.label, u.rows, (select min(m.label) from mapped m
+  where lower(trim(nfc_normalize(m.label))) = lower(trim(nfc_normalize(u.label)))) as close_to
+from u"""
