@@ -112,3 +112,29 @@ def test_span_counts_whole_days_not_calendar_days(spark):
 def test_q3_plan_has_no_window_and_no_python(silver):
     plan = d.avg_days_to_second_dose(silver, START, END)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "Python" not in plan
+
+
+def test_aggregate_form_equals_window_form(spark, data_root):
+    """The per-patient aggregate equals min/max windows per patient plus a distinct."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from vaxlake.functions.dates import elapsed_days
+    from vaxlake.functions.labels import PRIMARY_DOSE_LABELS
+    from vaxlake.operators.filters import filter_dashboard
+    from vaxlake.plans.common import silver_table
+    silver = silver_table(spark, f"{data_root}/sf0.01")
+    rows = filter_dashboard(silver, START, END).where(F.col("vacina_descricao_dose").isin(PRIMARY_DOSE_LABELS))
+    w = Window.partitionBy("paciente_id")
+    windowed = rows.select("paciente_id", elapsed_days(F.min("vacina_dataAplicacao").over(w),
+                                                       F.max("vacina_dataAplicacao").over(w)).alias("span")).distinct()
+    kept = windowed.where("span > 0").agg(F.sum("span"), F.count(F.lit(1))).first()
+    total, n = kept
+    expected = ((200 * total + n) // (2 * n)) / 100.0
+    assert d.avg_days_to_second_dose(silver, START, END).first()[0] == expected
+    assert sorted(d.patient_spans(silver, START, END).collect(), key=str) == sorted(windowed.collect(), key=str)
+
+
+def test_weekday_name(spark):
+    from vaxlake.functions.labels import weekday_name
+    df = spark.createDataFrame([(T(2022, 1, 3),), (None,)], "ts timestamp")
+    assert [r[0] for r in df.select(weekday_name("ts")).collect()] == ["Monday", None]

@@ -58,3 +58,9 @@ def age_band(age: Column | str) -> Column:
     for label, low, high in AGE_BANDS:
         expr = expr.when(c.between(low, high), F.lit(label))
     return expr.otherwise(F.lit(OLDEST_BAND[0]))
+
+
+def weekday_name(ts: Column | str) -> Column:
+    """Full English weekday name ('Monday') of a timestamp in the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(c, "EEEE")
