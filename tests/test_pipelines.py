@@ -139,3 +139,16 @@ def test_dashboard_filter_prunes_day_partitions(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(app_day" in plan and "app_day" in plan.split("PartitionFilters")[1][:200]
     expected = dose_totals(silver_table(spark, f"{data_root}/sf0.001"), "2022-01-10", "2022-01-12")
     assert normalized(q.collect()) == normalized(expected.collect())
+
+
+def test_daily_merge_continues_after_a_stop(spark, data_root, tmp_path):
+    hits = hits_table(spark, f"{data_root}/sf0.001")
+    days = sorted(r[0] for r in hits.select("slice_day").distinct().collect())
+    path = str(tmp_path / "daily")
+    p.incremental_merge(hits, path, days[:5])  # the load stops after five days
+    merged = p.MergeProgress(spark, f"{path}/_merged_days").merged()
+    assert merged == set(days[:5])
+    result = p.incremental_merge(hits, path, days[:3] + days[3:12])  # rerun, overlapping
+    expected = p.silver_rows(hits.where(F.col("slice_day").isin(days[:12])))
+    assert normalized(result.collect()) == normalized(expected.collect())
+    assert p.MergeProgress(spark, f"{path}/_merged_days").merged() == set(days[:12])

@@ -7,6 +7,8 @@ fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,18 +71,42 @@ def incremental_merge(hits: DataFrame, path: str, days=None) -> DataFrame:
     """Merge the hits one day slice at a time, in day order, as a daily load does.
 
     Each day adds only rows the table lacks, so re-running a day changes
-    nothing and a stopped load continues from any day. The list of days is
-    collected on the driver; it is bounded by the calendar.
+    nothing. After each day a marker is written under ``<path>/_merged_days``
+    (hidden from readers of the table); a load that stopped continues with
+    the first day without a marker. The list of days is collected on the
+    driver; it is bounded by the calendar.
     """
     spark = hits.sparkSession
     if days is None:
         days = [r[0] for r in hits.select("slice_day").distinct().orderBy("slice_day").collect()]
+    progress = MergeProgress(spark, f"{path.rstrip('/')}/_merged_days")
+    done = progress.merged()
     for day in days:
+        if day in done:
+            continue
         day_rows = silver_rows(hits.where(F.col("slice_day") == date_literal(day)))
         merge_batch(day_rows, path, batch_id=day.toordinal())
+        progress.mark(day)
     return merged_silver(spark, path)
 
 
+class MergeProgress:
+    """Empty marker files, one per merged day, in a folder of the table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.jvm = spark._jvm
+        self.folder = self.jvm.org.apache.hadoop.fs.Path(folder)
+        self.fs = self.folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def merged(self) -> set[dt.date]:
+        if not self.fs.exists(self.folder):
+            return set()
+        return {dt.date.fromisoformat(s.getPath().getName()) for s in self.fs.listStatus(self.folder)}
+
+    def mark(self, day: dt.date) -> None:
+        self.fs.create(self.jvm.org.apache.hadoop.fs.Path(self.folder, day.isoformat()), True).close()
+
+
 def split_valid_hits(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split fetched hits into (valid hits, quarantined hits with a reason).
 
