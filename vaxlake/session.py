@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -26,13 +28,42 @@ DEFAULT_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
+    """Apply the settings the jobs depend on, and make the package importable on executors."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
     return spark
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Zip a Python package once per application and add it with ``addPyFile``.
+
+    Executors then import it whatever folder the driver runs in; the
+    paged-search source and the label normaliser run package code there.
+    Spark copies the zip from the driver to each executor.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    root, name = os.path.split(os.path.abspath(package_dir))
+    target = os.path.join(tempfile.mkdtemp(prefix="vaxlake-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            if "__pycache__" in folder:
+                continue
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
 def build_session(app_name: str = "vaxlake", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
