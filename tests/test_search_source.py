@@ -2,10 +2,12 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from vaxlake.session import ship_package
 from vaxlake.sources.search import paged_search_scan
 
 
@@ -16,6 +18,8 @@ def make_hit(doc, applied, indexed):
 
 
 def scan(spark, tmp_path, hits, start="2022-01-01", end="2022-01-02", **options):
+    # Executors import the stand-in fetch function from this package.
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
     index = tmp_path / "index.json"
     index.write_text(json.dumps(hits))
     return paged_search_scan(spark, "stub://search", start, end, fetcher="tests.search_stub:fetch",
