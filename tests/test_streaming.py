@@ -67,3 +67,21 @@ def test_ingest_monitor_keeps_state_across_restart(spark, data_root, tmp_path):
         F.coalesce(F.sum(F.when(F.col("good"), F.size("raw_hits"))), F.lit(0)).cast("long"),
         F.max("received_at"))
     assert normalized(spark.read.parquet(view).collect()) == normalized(expected.collect())
+
+
+def test_compaction_keeps_rows_and_drops_batch_partitions(spark, data_root, tmp_path):
+    import datetime as dt
+    from vaxlake.operators.merge import compact, merge_batch
+    from vaxlake.plans.pipelines import silver_rows
+    hits = hits_table(spark, f"{data_root}/sf0.001")
+    days = sorted(r[0] for r in hits.select("slice_day").distinct().collect())
+    merged = str(tmp_path / "merged")
+    for i in range(0, len(days), 30):
+        merge_batch(silver_rows(hits.where(F.col("slice_day").isin(days[i:i + 30]))), merged, i)
+    out = compact(spark, merged, str(tmp_path / "compact"))
+    assert "batch_id" not in out.columns and "app_day" in out.columns
+    expected = silver_table(spark, f"{data_root}/sf0.001")
+    assert normalized(out.drop("app_day").collect()) == normalized(expected.collect())
+    total = out.count()
+    one_day = compact(spark, merged, str(tmp_path / "compact"), days=[dt.date(2022, 1, 10)])
+    assert one_day.count() == total

@@ -72,3 +72,24 @@ def batch_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 def merged_silver(spark: SparkSession, path: str) -> DataFrame:
     """The merged table as plain silver: the 40 columns."""
     return spark.read.parquet(path).select(*[f"`{c}`" for c in SILVER_COLUMNS])
+
+
+def compact(spark: SparkSession, path: str, out_path: str, days=None) -> DataFrame:
+    """Rewrite a merged table as plain day-partitioned silver, one file set per day.
+
+    Merged and streamed silver gather a few files per (day, batch); this
+    rewrites them as ``app_day`` partitions of silver columns only. A range
+    partitioning on (app_day, row_key) gives tasks of even size, so a busy
+    day is written by several tasks. ``days`` limits the rewrite to those
+    days; only the days written are replaced in ``out_path``.
+    """
+    configure(spark)
+    merged = spark.read.parquet(path)
+    if days is not None:
+        merged = merged.where(F.col(APP_DAY).isin(list(days)))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = merged.repartitionByRange(n, APP_DAY, ROW_KEY).select(
+        *[F.col(f"`{c}`") for c in SILVER_COLUMNS], APP_DAY)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(APP_DAY).parquet(out_path))
+    return spark.read.parquet(out_path)
