@@ -10,8 +10,6 @@ from vaxlake.schema import HIT_SCHEMA, RESPONSE_RAW_HITS_SCHEMA
 
 _HIT_ARRAY = T.ArrayType(HIT_SCHEMA)
 _TEXT_ARRAY = T.ArrayType(T.StringType())
-# Parsing against a map fails for anything but a well-formed JSON object.
-_OBJECT_PROBE = T.MapType(T.StringType(), T.StringType())
 
 
 def response_raw_hits(body: Column | str) -> Column:
@@ -57,9 +55,11 @@ def envelope_elements(element: Column | str) -> Column:
     c = F.col(element) if isinstance(element, str) else element
     head = F.ltrim(c)
     as_array = F.from_json(c, _TEXT_ARRAY)
-    as_object = F.from_json(c, _OBJECT_PROBE)
+    # json_object_keys is NULL unless the text is a well-formed JSON object, and
+    # unlike a parse into a struct it does not build the values.
+    is_object = F.json_object_keys(c).isNotNull()
     hits = (F.when(head.startswith("["), as_array)
-            .when(head.startswith("{") & as_object.isNotNull(), F.array(c)))
+            .when(head.startswith("{") & is_object, F.array(c)))
     return F.coalesce(hits, F.array(F.lit(None).cast("string")))
 
 
