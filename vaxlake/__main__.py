@@ -30,7 +30,9 @@ def discover_jobs() -> dict:
 def describe(name: str, job, module) -> str:
     """First docstring line of the job, or of the operator of the same name."""
     for fn in (job, getattr(module, name, None)):
-        doc = (getattr(fn, "__doc__", None) or "").strip()
+        if fn is None:
+            continue
+        doc = (fn.__doc__ or "").strip()
         if doc:
             return doc.splitlines()[0]
     return ""

@@ -313,14 +313,17 @@ def doses_by_vaccine_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def doses_by_age_band_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doses per patient age band and dose category, over the ingest window."""
     return doses_by_age_band(silver_in_window(spark, base_dir))
 
 
 def doses_by_sex_and_race_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doses and patients per biological sex and race or colour."""
     return doses_by_sex_and_race(silver_in_window(spark, base_dir))
 
 
 def doses_by_priority_group_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doses and patients per priority group and vaccination category."""
     return doses_by_priority_group(silver_in_window(spark, base_dir))
 
 
@@ -329,6 +332,7 @@ def top_facilities_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def doses_by_facility_municipality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doses, facilities and patients per facility state and municipality code."""
     return doses_by_facility_municipality(silver_in_window(spark, base_dir))
 
 
@@ -357,6 +361,7 @@ def lot_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def doses_per_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily doses and patients per dose category, over the ingest window."""
     return doses_per_day(silver_in_window(spark, base_dir))
 
 
@@ -365,6 +370,7 @@ def facility_daily_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def patients_by_dose_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many patients received each number of distinct doses in the window."""
     return patients_by_dose_count(silver_in_window(spark, base_dir))
 
 
@@ -385,6 +391,7 @@ def late_arrival_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_version_per_document_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current version of each document, flagged when deleted or entered in error."""
     return latest_version_per_document(silver_table(spark, base_dir))
 
 

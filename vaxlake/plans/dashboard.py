@@ -120,6 +120,7 @@ def dose_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dose_totals_for_states_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dose totals per category for patients living in SP or RJ, over the ingest window."""
     return dose_totals(silver_table(spark, base_dir), INGEST_START, INGEST_END, ["SP", "RJ"])
 
 
@@ -132,6 +133,7 @@ def avg_days_to_second_dose_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def avg_days_to_second_dose_for_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days-between-doses average for patients living in SP, over the ingest window."""
     return avg_days_to_second_dose(silver_table(spark, base_dir), INGEST_START, INGEST_END, ["SP"])
 
 

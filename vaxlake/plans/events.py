@@ -39,14 +39,17 @@ def vaccination_view(events: DataFrame) -> DataFrame:
 
 
 def events_vaccination_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vaccination rows derived by arithmetic from the events table."""
     return vaccination_view(read_table(spark, base_dir, "events"))
 
 
 def events_dose_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dose totals per category over the vaccination view derived from events."""
     return dose_totals(events_vaccination_view_job(spark, base_dir))
 
 
 def events_avg_days_to_second_dose_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days-between-doses average over the vaccination view derived from events."""
     return avg_days_to_second_dose(events_vaccination_view_job(spark, base_dir))
 
 

@@ -269,14 +269,17 @@ def silver_partitioned_by_day_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def register_silver_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write silver, register it as vaccinations_silver, and report its rows and columns."""
     return register_silver(hits_table(spark, base_dir), new_work_dir(spark, "silver"))
 
 
 def incremental_silver_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load silver one day slice at a time, adding only rows it lacks, resumable."""
     return incremental_merge(hits_table(spark, base_dir), new_work_dir(spark, "silver-merge"))
 
 
 def quarantine_invalid_hits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set aside hits without a usable id or application time, with the reason; refine the rest."""
     work = new_work_dir(spark, "quarantine")
     return quarantine_hits(hits_table(spark, base_dir), f"{work}/quarantine", f"{work}/silver")
 
@@ -286,10 +289,12 @@ def bronze_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_silver_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bronze day: distinct hit ids, distinct silver document ids, and ids missing from silver."""
     return reconcile_bronze_silver(read_table(spark, base_dir, "bronze_pages"))
 
 
 def backfill_day_slices_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every hit of the recorded good responses once as day-partitioned bronze, with its report."""
     work = new_work_dir(spark, "backfill")
     responses = read_table(spark, base_dir, "search_responses")
     runs = read_table(spark, base_dir, "ingest_runs")

@@ -129,14 +129,17 @@ def unmapped_labels(silver: DataFrame) -> DataFrame:
 
 
 def cast_double_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct patient-age text and its value as a double, NULL when unreadable."""
     return cast_double_values(hits_table(spark, base_dir))
 
 
 def parse_us_birth_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct birth-date text and its month-first date, NULL for other forms."""
     return parse_us_birth_dates(hits_table(spark, base_dir))
 
 
 def parse_us_timestamps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct national import-time text and its month-first timestamp, NULL otherwise."""
     return parse_us_timestamps(hits_table(spark, base_dir))
 
 
@@ -145,10 +148,12 @@ def strip_brackets_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_failure_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cast field: present values that fail their cast, and how many distinct texts fail."""
     return cast_failures(hits_table(spark, base_dir))
 
 
 def duplicate_hits_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day slice: rows, distinct rows, hit ids, refetched ids and multi-version ids."""
     return duplicate_hits(hits_table(spark, base_dir))
 
 
@@ -157,4 +162,5 @@ def slice_day_mismatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmapped_dose_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dose labels outside the mapped twelve, with counts and the mapped label they resemble."""
     return unmapped_labels(silver_table(spark, base_dir))

@@ -25,6 +25,7 @@ def keyset_page_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyset_page_walk_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hit of 2022-01-10 once, with its keyset page and position (pages of 100)."""
     return page_walk(search_pairs(hits_table(spark, base_dir), PAGED_DAY), PAGE_SIZE)
 
 
