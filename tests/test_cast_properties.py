@@ -32,12 +32,13 @@ numbers = st.one_of(
     st.integers(-10 ** 20, 10 ** 20).map(str),
     st.tuples(st.integers(-10 ** 12, 10 ** 12), st.integers(0, 999)).map(lambda t: f"{t[0]}.{t[1]}"),
     st.integers(0, 10 ** 6).map(lambda i: f"  {i:08d} "),
-    st.sampled_from(["", "None", "1e3", "-", "+7", "1.", ".5", "3,5", "0x10", " 12 3", "9" * 30]),
+    st.sampled_from(["", "None", "1e3", "-", "+7", "1.", ".5", "3,5", "0x10", " 12 3", "9" * 30,
+                     "\t12", "12\n", "-0", "+", "2147483648", "-2147483649", "1.9.1", "١٢"]),
     st.text(alphabet="0123456789.+-eE ", max_size=8),
 )
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=60, deadline=None)
 @given(st.lists(numbers, min_size=1, max_size=40))
 def test_casts_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
