@@ -16,6 +16,7 @@ from vaxlake.functions.strings import strip_brackets
 from vaxlake.operators.refine import typed_field
 from vaxlake.plans.common import hits_table, silver_table
 from vaxlake.schema import CAST_FIELDS
+from vaxlake.session import configure
 
 
 def _distinct_texts(hits: DataFrame, field: str, name: str) -> DataFrame:
@@ -122,6 +123,7 @@ def unmapped_labels(silver: DataFrame) -> DataFrame:
     The Arrow-batched normaliser runs on the distinct labels after the
     aggregate, a few dozen values, never on the rows.
     """
+    configure(silver.sparkSession)  # executors import this module to run the normaliser
     label = F.col("vacina_descricao_dose")
     counts = silver.where(label.isNull() | ~label.isin(MAPPED_LABELS)).groupBy(
         label.alias("label")).agg(F.count(F.lit(1)).alias("rows"))

@@ -42,6 +42,8 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from vaxlake.session import configure
+
 SCHEMA = "slice_day date, day_part int, page int, pos int, hit_id string, index_ms bigint, hit string"
 
 
@@ -184,6 +186,7 @@ class PagedSearchDataSource(DataSource):
 
 def paged_search_scan(spark, url: str, start, end, **options):
     """Read every hit of ``[start, end)`` from the search service at ``url``."""
+    configure(spark)  # executors import this module to run the reader
     spark.dataSource.register(PagedSearchDataSource)
     reader = spark.read.format("paged_search").option("url", url).option("start", str(start)).option(
         "end", str(end))
