@@ -120,8 +120,10 @@ def split_valid_hits(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(app.isNull(), F.lit("bad_application_time")))
     checked = hits.withColumn("reason", reason)
     valid = checked.where(F.col("reason").isNull()).drop("reason")
+    # Fetch times are stored without a zone; they are UTC, read in the UTC session.
     quarantined = checked.where(F.col("reason").isNotNull()).select(
-        "hit_id", "slice_day", "page_no", "page_pos", "fetched_at", "reason")
+        "hit_id", "slice_day", "page_no", "page_pos", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        "reason")
     return valid, quarantined
 
 

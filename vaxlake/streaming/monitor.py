@@ -22,7 +22,8 @@ def ingest_health(responses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(~F.col("good"), True)).alias("errors"),
         F.coalesce(F.sum(F.when(F.col("good"), F.size("raw_hits"))), F.lit(0)).cast("long").alias("hits"),
-        F.max("received_at").alias("last_received_at"))
+        # Receive times are stored without a zone; they are UTC, read in the UTC session.
+        F.max(F.col("received_at").cast("timestamp")).alias("last_received_at"))
 
 
 def ingest_monitor_stream(responses: DataFrame, view_path: str, checkpoint: str,
