@@ -18,17 +18,54 @@ from vaxlake.schema import SILVER_COLUMNS
 from vaxlake.session import configure
 
 APP_DAY = "app_day"
+# The folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 BATCH = "batch_id"
 ROW_KEY = "row_key"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write to ``path`` has committed data (a visible file or partition)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
+class _Files:
+    """Hadoop file-system access for the driver-side folder checks."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark._jvm
+        self.conf = spark._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        return self.jvm.org.apache.hadoop.fs.Path(path)
+
+    def exists(self, path: str) -> bool:
+        p = self._path(path)
+        return p.getFileSystem(self.conf).exists(p)
+
+    def has_data(self, path: str) -> bool:
+        """True once a write to ``path`` has committed data (a visible file or partition)."""
+        p = self._path(path)
+        fs = p.getFileSystem(self.conf)
+        if not fs.exists(p):
+            return False
+        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
+def day_folder(path: str, day) -> str:
+    value = NULL_PARTITION if day is None else day.isoformat()
+    return f"{path.rstrip('/')}/{APP_DAY}={value}"
+
+
+def _read_days(spark: SparkSession, path: str, days, batch_id: int | None = None) -> DataFrame | None:
+    """The table's rows in the given day folders only (and one batch, if given).
+
+    Listing just these folders keeps the cost of a batch independent of how
+    many days and batches the table already holds.
+    """
+    files = _Files(spark)
+    folders = [day_folder(path, d) for d in days]
+    if batch_id is not None:
+        folders = [f"{f}/{BATCH}={batch_id}" for f in folders]
+    folders = [f for f in folders if files.exists(f)]
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*folders)
 
 
 def keyed(rows: DataFrame) -> DataFrame:
@@ -38,35 +75,39 @@ def keyed(rows: DataFrame) -> DataFrame:
         *cols, utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY), F.xxhash64(*cols).alias(ROW_KEY))
 
 
-def merge_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add the rows of one batch that the table does not hold yet."""
+def merge_batch(rows: DataFrame, path: str, batch_id: int) -> list:
+    """Add the rows of one batch that the table does not hold yet; return the days touched."""
     spark = rows.sparkSession
     configure(spark)
     batch = keyed(rows).persist()
     try:
+        # The days a batch touches are few (bounded by the calendar), so
+        # listing them on the driver is cheap and limits what is read.
+        days = [r[0] for r in batch.select(APP_DAY).distinct().collect()]
         new = batch
-        if _table_exists(spark, path):
-            # The days a batch touches are few (bounded by the calendar), so
-            # listing them on the driver is cheap and prunes the scan.
-            days = [r[0] for r in batch.select(APP_DAY).distinct().collect()]
-            existing = spark.read.parquet(path).where(F.col(BATCH) != F.lit(batch_id))
-            day_cond = F.col(APP_DAY).isin([d for d in days if d is not None])
-            if None in days:
-                day_cond = day_cond | F.col(APP_DAY).isNull()
-            existing = existing.where(day_cond).select(ROW_KEY, *[f"`{c}`" for c in SILVER_COLUMNS])
+        existing = _read_days(spark, path, days) if _Files(spark).has_data(path) else None
+        if existing is not None:
+            existing = existing.where(F.col(BATCH) != F.lit(batch_id)).select(
+                ROW_KEY, *[f"`{c}`" for c in SILVER_COLUMNS])
             cond = [batch[ROW_KEY] == existing[ROW_KEY]] + [
                 batch[f"`{c}`"].eqNullSafe(existing[f"`{c}`"]) for c in SILVER_COLUMNS]
             new = batch.join(existing, cond, "left_anti")
         (new.withColumn(BATCH, F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(APP_DAY, BATCH).parquet(path))
+        return days
     finally:
         batch.unpersist()
 
 
-def batch_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The rows one batch added."""
-    return spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id))
+def batch_rows(spark: SparkSession, path: str, batch_id: int, days=None) -> DataFrame:
+    """The rows one batch added; with ``days`` (as ``merge_batch`` returns) only those folders are listed."""
+    if days is None:
+        return spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id))
+    rows = _read_days(spark, path, days, batch_id)
+    if rows is None:
+        return spark.read.parquet(path).where(F.lit(False))
+    return rows
 
 
 def merged_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -44,10 +44,10 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool,
 def _merging(refine: Callable[[DataFrame], DataFrame], silver_path: str,
              increments: dict[str, Increment] | None):
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(refine(batch), silver_path, batch_id)
+        days = merge_batch(refine(batch), silver_path, batch_id)
         if not increments:
             return
-        added = batch_rows(batch.sparkSession, silver_path, batch_id).select(
+        added = batch_rows(batch.sparkSession, silver_path, batch_id, days).select(
             *[f"`{c}`" for c in SILVER_COLUMNS])
         for path, increment in increments.items():
             (increment(added).withColumn(BATCH, F.lit(batch_id))
