@@ -152,3 +152,12 @@ def test_daily_merge_continues_after_a_stop(spark, data_root, tmp_path):
     expected = p.silver_rows(hits.where(F.col("slice_day").isin(days[:12])))
     assert normalized(result.collect()) == normalized(expected.collect())
     assert p.MergeProgress(spark, f"{path}/_merged_days").merged() == set(days[:12])
+
+
+def test_daily_merge_accepts_days_without_hits(spark, data_root, tmp_path):
+    import datetime as dt
+    hits = hits_table(spark, f"{data_root}/sf0.001")
+    days = sorted(r[0] for r in hits.select("slice_day").distinct().collect())
+    result = p.incremental_merge(hits, str(tmp_path / "daily"), [dt.date(2021, 12, 31)] + days[:2])
+    expected = p.silver_rows(hits.where(F.col("slice_day").isin(days[:2])))
+    assert normalized(result.collect()) == normalized(expected.collect())

@@ -47,6 +47,10 @@ class _Files:
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    return _Files(spark).exists(path)
+
+
 def day_folder(path: str, day) -> str:
     value = NULL_PARTITION if day is None else day.isoformat()
     return f"{path.rstrip('/')}/{APP_DAY}={value}"

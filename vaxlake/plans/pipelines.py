@@ -16,7 +16,7 @@ from vaxlake.functions.casts import to_timestamp_utc
 from vaxlake.functions.dates import date_literal, utc_day
 from vaxlake.functions.json import to_json_keep_nulls
 from vaxlake.operators.filters import INGEST_END, INGEST_START
-from vaxlake.operators.merge import merge_batch, merged_silver
+from vaxlake.operators.merge import folder_exists, merge_batch, merged_silver
 from vaxlake.operators.nested import envelope_records, unwrap_envelopes
 from vaxlake.operators.paging import ranked
 from vaxlake.operators.refine import silver_from_records, silver_rows
@@ -81,12 +81,18 @@ def incremental_merge(hits: DataFrame, path: str, days=None) -> DataFrame:
         days = [r[0] for r in hits.select("slice_day").distinct().orderBy("slice_day").collect()]
     progress = MergeProgress(spark, f"{path.rstrip('/')}/_merged_days")
     done = progress.merged()
-    for day in days:
-        if day in done:
-            continue
-        day_rows = silver_rows(hits.where(F.col("slice_day") == date_literal(day)))
-        merge_batch(day_rows, path, batch_id=day.toordinal())
-        progress.mark(day)
+    todo = [d for d in days if d not in done]
+    if todo:
+        # Stage the input once by day slice, so each day reads only its folder
+        # instead of scanning the whole input again.
+        staged = new_work_dir(spark, "daily-input")
+        hits.where(F.col("slice_day").isin(todo)).write.partitionBy("slice_day").parquet(staged)
+        for day in todo:
+            folder = f"{staged}/slice_day={day.isoformat()}"
+            if folder_exists(spark, folder):
+                day_hits = spark.read.option("basePath", staged).parquet(folder)
+                merge_batch(silver_rows(day_hits), path, batch_id=day.toordinal())
+            progress.mark(day)
     return merged_silver(spark, path)
 
 
