@@ -121,6 +121,9 @@ RESPONSE_RAW_HITS_SCHEMA = T.StructType([
 # One bronze file line: {"id": [...]}; an element is a hit or an array of hits.
 ENVELOPE_SCHEMA = T.StructType([T.StructField("id", T.ArrayType(T.StringType()))])
 
+# The ingest tables. Their times are stored without a zone (UTC wall clock),
+# which Spark reads as TIMESTAMP_NTZ.
+
 # The fetched-hit feed as the ingest stores it.
 DOSE_HITS_SCHEMA = T.StructType([
     T.StructField("hit_id", T.StringType()),
@@ -131,14 +134,14 @@ DOSE_HITS_SCHEMA = T.StructType([
     T.StructField("slice_day", T.DateType()),
     T.StructField("page_no", T.IntegerType()),
     T.StructField("page_pos", T.IntegerType()),
-    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("source", RECORD_SCHEMA),
 ])
 
 BRONZE_PAGES_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("slice_day", T.DateType()),
-    T.StructField("written_at", T.TimestampType()),
+    T.StructField("written_at", T.TimestampNTZType()),
     T.StructField("id", T.ArrayType(T.StringType())),
 ])
 
@@ -150,6 +153,24 @@ SEARCH_RESPONSES_SCHEMA = T.StructType([
     T.StructField("attempt", T.IntegerType()),
     T.StructField("search_after", T.StringType()),
     T.StructField("http_status", T.IntegerType()),
-    T.StructField("received_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("body", T.StringType()),
 ])
+
+INGEST_RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("slice_day", T.DateType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("finished_at", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("last_cursor", T.StringType()),
+    T.StructField("error_text", T.StringType()),
+])
+
+# Declared schemas of the tables the jobs read by name.
+TABLE_SCHEMAS = {
+    "dose_hits": DOSE_HITS_SCHEMA,
+    "bronze_pages": BRONZE_PAGES_SCHEMA,
+    "search_responses": SEARCH_RESPONSES_SCHEMA,
+    "ingest_runs": INGEST_RUNS_SCHEMA,
+}
