@@ -32,9 +32,11 @@ def dose_totals(silver: DataFrame, start=None, end=None, states=None) -> DataFra
 def doses_by_weekday(silver: DataFrame, start=None, end=None, states=None) -> DataFrame:
     """Doses per UTC weekday of application, Monday first; empty weekdays absent."""
     rows = filter_dashboard(silver, start, end, states)
-    return (rows.groupBy(weekday_label(APPLIED_AT).alias("dias"))
-            .agg(F.count(F.lit(1)).alias("vacinas_aplicadas"))
-            .orderBy(F.col("dias").asc_nulls_last()))
+    counts = (rows.groupBy(weekday_label(APPLIED_AT).alias("dias"))
+              .agg(F.count(F.lit(1)).alias("vacinas_aplicadas")))
+    # At most eight rows: sorting them in one partition avoids the sampling
+    # job a global sort runs to pick range boundaries.
+    return counts.repartition(1).sortWithinPartitions(F.col("dias").asc_nulls_last())
 
 
 def patient_spans(silver: DataFrame, start=None, end=None, states=None) -> DataFrame:
