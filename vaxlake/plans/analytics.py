@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import MICROS_PER_DAY, elapsed_days, timestamp_literal, utc_day
@@ -257,23 +257,22 @@ def latest_versions(silver: DataFrame) -> DataFrame:
     return picked.select(DOCUMENT, "k.row.*")
 
 
+def is_deleted() -> Column:
+    """A record is deleted when it has a deletion time or was entered in error."""
+    return F.col("dt_deleted").isNotNull() | F.coalesce(F.col("status") == "entered-in-error", F.lit(False))
+
+
 def latest_version_per_document(silver: DataFrame) -> DataFrame:
-    latest = latest_versions(silver)
-    deleted = F.col("dt_deleted").isNotNull() | F.coalesce(F.col("status") == "entered-in-error", F.lit(False))
-    return latest.select(DOCUMENT, "version", "status", APPLIED_AT, PATIENT, deleted.alias("deleted"))
+    """Each document's current version, flagged when deleted or entered in error."""
+    return latest_versions(silver).select(DOCUMENT, "version", "status", APPLIED_AT, PATIENT,
+                                          is_deleted().alias("deleted"))
 
 
 def active_dose_totals(silver: DataFrame, start, end) -> DataFrame:
     """Dose totals counting each document once at its latest version, deleted ones out."""
-    latest = latest_version_per_document_with_label(silver)
-    kept = latest.where(~F.col("deleted") & date_range_condition(APPLIED_AT, start, end))
-    return kept.groupBy(dose_category(DOSE_LABEL).alias(DOSE_LABEL)).agg(F.count(F.lit(1)).alias("quantidade"))
-
-
-def latest_version_per_document_with_label(silver: DataFrame) -> DataFrame:
-    latest = latest_versions(silver)
-    deleted = F.col("dt_deleted").isNotNull() | F.coalesce(F.col("status") == "entered-in-error", F.lit(False))
-    return latest.select(DOCUMENT, APPLIED_AT, DOSE_LABEL, deleted.alias("deleted"))
+    latest = latest_versions(silver).where(~is_deleted() & date_range_condition(APPLIED_AT, start, end))
+    return latest.groupBy(dose_category(DOSE_LABEL).alias(DOSE_LABEL)).agg(
+        F.count(F.lit(1)).alias("quantidade"))
 
 
 def doses_per_week_by_manufacturer(rows: DataFrame) -> DataFrame:
