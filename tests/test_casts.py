@@ -62,3 +62,18 @@ def test_casts_stay_in_codegen(spark):
     df = spark.createDataFrame([("1",)], "t string").select(to_int("t"), to_timestamp_utc(F.col("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_casts_read_utc_even_if_the_session_zone_was_changed(spark):
+    from vaxlake.operators.refine import type_records
+    from vaxlake.schema import RECORD_FIELDS
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        values = {f: None for f in RECORD_FIELDS}
+        values["vacina_dataAplicacao"] = "2022-01-03"
+        df = spark.createDataFrame([tuple(values[f] for f in RECORD_FIELDS)],
+                                   ", ".join(f"`{f}` string" for f in RECORD_FIELDS))
+        got = type_records(df).select("vacina_dataAplicacao", F.unix_micros("vacina_dataAplicacao")).first()
+        assert got[1] == 1641168000000000  # 2022-01-03 00:00 UTC
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

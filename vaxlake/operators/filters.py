@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import timestamp_literal
+from vaxlake.session import configure
 
 # The window the ingest covers: 2022-01-01 to 2022-03-31, end exclusive.
 INGEST_START = dt.date(2022, 1, 1)
@@ -56,6 +57,7 @@ def filter_dashboard(df: DataFrame, start=None, end=None, states=None,
     States match exactly (case counts; NULL never matches). The comparison is
     on the raw column so Parquet can push it down to the scan.
     """
+    configure(df.sparkSession)  # the bounds are read in the session zone, which must be UTC
     out = df
     cond = date_range_condition(ts_col, start, end)
     if cond is not None:

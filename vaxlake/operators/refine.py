@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaxlake.functions.casts import cast_expression, field_cast_mode
 from vaxlake.operators.nested import flatten_structs
 from vaxlake.schema import RECORD_FIELDS, SILVER_COLUMNS, silver_name
+from vaxlake.session import configure
 
 
 def typed_field(field: str, raw: Column) -> Column:
@@ -28,6 +29,7 @@ def type_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     ``@version`` renamed ``index_timestamp`` and ``version``.
     """
     keep = keep or []
+    configure(records.sparkSession)  # casts take the session zone when analysed
     return records.select(*keep, *typed_record_columns(lambda f: F.col(f"`{f}`")))
 
 
@@ -40,6 +42,7 @@ def hit_records(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def typed_hits(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Fetched hits as typed silver columns, one row per hit, repeats kept."""
     keep = keep or []
+    configure(hits.sparkSession)  # casts take the session zone when analysed
     src = F.col("source")
     return hits.select(*keep, *typed_record_columns(lambda f: src.getField(f)))
 
