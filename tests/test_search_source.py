@@ -103,3 +103,20 @@ def test_busy_day_split_into_slices_returns_each_hit_once(spark, tmp_path):
 def test_partition_cap_bounds_concurrent_requests(spark, tmp_path):
     df = scan(spark, tmp_path, day_hits(5), start="2022-01-01", end="2022-01-11", max_partitions=3)
     assert df.rdd.getNumPartitions() == 3 and df.count() == 5
+
+
+def test_backfill_from_search_stores_each_hit_once(spark, tmp_path):
+    import glob
+    from vaxlake.plans.pipelines import backfill_from_search
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+    hits = day_hits(7) + day_hits(4, day="2022-01-02")
+    index = tmp_path / "index.json"
+    index.write_text(json.dumps(hits))
+    stored = backfill_from_search(spark, "stub://search", str(tmp_path / "bronze"), "2022-01-01", "2022-01-04",
+                                  size=3, fetcher="tests.search_stub:fetch", index_file=str(index),
+                                  page_size=2, backoff=0, state_dir=str(tmp_path))
+    got = sorted((r["slice_day"], r["hit_id"]) for r in stored.collect())
+    assert got == sorted([(dt.date(2022, 1, 1), f"d{i:02d}") for i in range(7)] +
+                         [(dt.date(2022, 1, 2), f"d{i:02d}") for i in range(4)])
+    files = glob.glob(str(tmp_path / "bronze" / "date=*" / "*.gz"))
+    assert len(files) == 3 + 2  # pages of at most 3 hits per day; no files for the empty day

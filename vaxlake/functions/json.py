@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from vaxlake.schema import HIT_SCHEMA, RESPONSE_RAW_HITS_SCHEMA
 
-_HIT_ARRAY = T.ArrayType(HIT_SCHEMA)
 _TEXT_ARRAY = T.ArrayType(T.StringType())
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions.casts import cast_expression, field_cast_mode
-from vaxlake.operators.nested import flatten_structs
 from vaxlake.schema import RECORD_FIELDS, SILVER_COLUMNS, silver_name
 from vaxlake.session import configure
 
@@ -33,12 +32,6 @@ def type_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     return records.select(*keep, *typed_record_columns(lambda f: F.col(f"`{f}`")))
 
 
-def hit_records(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The source struct of fetched hits, flattened to 40 text columns."""
-    keep = keep or []
-    return flatten_structs(hits.select(*keep, "source"))
-
-
 def typed_hits(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Fetched hits as typed silver columns, one row per hit, repeats kept."""
     keep = keep or []
