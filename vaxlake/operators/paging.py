@@ -16,6 +16,8 @@ from vaxlake.functions.dates import date_literal
 from vaxlake.session import checkpoint_dir
 
 INDEX_MS = "index_ms"
+# Largest (partition, group) offsets table the rank broadcasts.
+MAX_BROADCAST_OFFSETS = 1_000_000
 HIT_ID = "hit_id"
 
 
@@ -64,8 +66,9 @@ def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     2. count rows per (partition, group): a table of at most
        partitions + groups rows;
     3. a group's offset in a partition is the count of its rows in earlier
-       partitions (a window over that small table), joined back as a
-       broadcast whose size is bounded by the same figure.
+       partitions (a window over that small table), joined back; the join
+       is a broadcast when the counted table is small, as it is unless
+       there are millions of groups.
 
     The range partitioner's bounds come from a sample whose result depends
     on the order rows arrive in, which after a shuffle is not fixed; the
@@ -86,7 +89,10 @@ def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *by, "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    joined = numbered.join(F.broadcast(offsets), ["_part", *by])
+    # The offsets table has at most partitions + groups rows; broadcast it only
+    # when its counted size confirms that, otherwise join it by shuffling.
+    small = offsets.count() <= MAX_BROADCAST_OFFSETS
+    joined = numbered.join(F.broadcast(offsets) if small else offsets, ["_part", *by])
     rank = F.col("_offset") + F.col("_row") - F.col("_first")
     return joined.withColumn("rank", rank).drop("_part", "_row", "_first", "_offset")
 
