@@ -8,6 +8,9 @@ from vaxlake.schema import SILVER_COLUMNS
 from vaxlake.session import configure
 
 
+SORT_COLUMN = "vacina_dataAplicacao"
+
+
 def write_silver(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite the silver table.
 
@@ -16,6 +19,11 @@ def write_silver(rows: DataFrame, path: str, partition_by: list[str] | None = No
     replaced. Timestamps are written as INT64 microseconds (session setting).
     """
     configure(rows.sparkSession)
+    if SORT_COLUMN in rows.columns:
+        # Rows arrive hash-partitioned from the deduplication; sorting each
+        # partition by application time (no shuffle) gives row groups narrow
+        # min/max ranges, so date filters pushed to the scan skip most of them.
+        rows = rows.sortWithinPartitions(SORT_COLUMN)
     writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
