@@ -22,7 +22,8 @@ day into that many equal application-time ranges, each its own partition
 and cursor chain, so a busy day is fetched in parallel), ``max_partitions``
 (default unset: cap the number of concurrent tasks, and so of concurrent
 requests, by giving each task several slices in turn), ``max_retries`` (default 5), ``timeout``
-seconds (default 60), ``backoff`` seconds (default 1), ``auth_env`` (name
+seconds (default 60), ``backoff`` seconds (default 1), ``method`` (HTTP
+method of the search request, default POST), ``auth_env`` (name
 of an environment variable on the executors holding an Authorization
 header value), and ``fetcher`` (``module:function`` taking the request
 body, the options and the attempt number and returning
