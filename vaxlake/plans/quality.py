@@ -15,7 +15,7 @@ from vaxlake.functions.labels import MAPPED_LABELS
 from vaxlake.functions.strings import strip_brackets
 from vaxlake.operators.refine import typed_field
 from vaxlake.plans.common import hits_table, silver_table
-from vaxlake.schema import CAST_FIELDS
+from vaxlake.schema import CAST_FIELDS, RECORD_FIELDS, silver_name
 from vaxlake.session import configure
 
 
@@ -130,6 +130,37 @@ def unmapped_labels(silver: DataFrame) -> DataFrame:
     return counts.select("label", "rows", close_label(_folded(F.col("label"))).alias("close_to"))
 
 
+def source_system_quality(hits: DataFrame, late_after_seconds: int = 7 * 24 * 3600) -> DataFrame:
+    """Per source system: silver rows, patients, and how many rows arrive late or incomplete.
+
+    Shows which feeding systems send late records (indexed more than a week
+    after application), rows without a usable application time, rows
+    without a home state, and national import times in a form the silver
+    cast does not read. Silver rows, no date filter.
+    """
+    src = F.col("source")
+    raw_import = src.getField("data_importacao_rnds")
+    rows = hits.select(
+        typed_field("id_sistema_origem", src.getField("id_sistema_origem")).alias("id_sistema_origem"),
+        src.getField("sistema_origem").alias("sistema_origem"),
+        *[typed_field(f, src.getField(f)).alias(silver_name(f)) for f in RECORD_FIELDS
+          if f not in ("id_sistema_origem", "sistema_origem")],
+        (raw_import.isNotNull() & typed_field("data_importacao_rnds", raw_import).isNull()).alias("_bad_import"))
+    # Identical silver rows count once; the raw-text flag is carried along
+    # with its row (it is a function of the raw text, so it can split a row
+    # only when two texts cast to the same value).
+    silver = rows.groupBy(*[c for c in rows.columns if c != "_bad_import"]).agg(
+        F.max("_bad_import").alias("_bad_import"))
+    lag_us = F.unix_micros("index_timestamp") - F.unix_micros("vacina_dataAplicacao")
+    return silver.groupBy("id_sistema_origem", "sistema_origem").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("paciente_id").alias("patients"),
+        F.count(F.when(lag_us > late_after_seconds * 1_000_000, True)).alias("late_rows"),
+        F.count(F.when(F.col("vacina_dataAplicacao").isNull(), True)).alias("no_application_time"),
+        F.count(F.when(F.col("paciente_endereco_uf").isNull(), True)).alias("no_home_state"),
+        F.count(F.when(F.col("_bad_import"), True)).alias("unreadable_import_time"))
+
+
 def cast_double_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct patient-age text and its value as a double, NULL when unreadable."""
     return cast_double_values(hits_table(spark, base_dir))
@@ -166,3 +197,8 @@ def slice_day_mismatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmapped_dose_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dose labels outside the mapped twelve, with counts and the mapped label they resemble."""
     return unmapped_labels(silver_table(spark, base_dir))
+
+
+def source_system_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source system: rows, patients, late rows and rows missing time, state or a readable import time."""
+    return source_system_quality(hits_table(spark, base_dir))

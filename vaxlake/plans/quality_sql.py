@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from vaxlake.plans.silver_sql import SILVER_ROWS_SQL, _duckdb_typed
+from vaxlake.plans.silver_sql import SILVER_ROWS_SQL, TYPED_HITS_SQL, _duckdb_typed
 from vaxlake.schema import CAST_FIELDS
 
 CAST_DOUBLE_COLUMNS_SQL = """select age_text, case when regexp_matches(trim(age_text),
@@ -50,3 +50,17 @@ u as (select vacina_descricao_dose as label, count(*) as rows from ({SILVER_ROWS
 select u.label, u.rows, (select min(m.label) from mapped m
   where lower(trim(nfc_normalize(m.label))) = lower(trim(nfc_normalize(u.label)))) as close_to
 from u"""
+
+_BAD_IMPORT_SQL = ("(source.data_importacao_rnds is not null and ("
+                   + _duckdb_typed("data_importacao_rnds", "source.data_importacao_rnds") + ") is null)")
+
+SOURCE_SYSTEM_QUALITY_SQL = f"""with t as (
+  select *, {_BAD_IMPORT_SQL} as bad
+  from ({TYPED_HITS_SQL.replace("from dose_hits", ", source from dose_hits")})),
+s as (select * exclude (source, bad), max(bad) as bad from t group by all)
+select id_sistema_origem, sistema_origem, count(*) as rows, count(distinct paciente_id) as patients,
+  count(*) filter (where epoch_us(index_timestamp) - epoch_us(vacina_dataAplicacao) > 604800000000) as late_rows,
+  count(*) filter (where vacina_dataAplicacao is null) as no_application_time,
+  count(*) filter (where paciente_endereco_uf is null) as no_home_state,
+  count(*) filter (where bad) as unreadable_import_time
+from s group by 1, 2"""
