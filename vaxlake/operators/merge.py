@@ -80,28 +80,31 @@ def keyed(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(rows: DataFrame, path: str, batch_id: int) -> list:
-    """Add the rows of one batch that the table does not hold yet; return the days touched."""
+    """Add the rows of one batch that the table does not hold yet; return the days touched.
+
+    Two passes over the batch: a one-column pass lists the application days
+    it touches (few, bounded by the calendar; the deduplication drops out of
+    that plan), then one query deduplicates the batch, anti-joins it with
+    those days of the table and writes the new rows. Keeping the second pass
+    a single query lets adaptive execution size its partitions to the batch.
+    """
     spark = rows.sparkSession
     configure(spark)
-    batch = keyed(rows).persist()
-    try:
-        # The days a batch touches are few (bounded by the calendar), so
-        # listing them on the driver is cheap and limits what is read.
-        days = [r[0] for r in batch.select(APP_DAY).distinct().collect()]
-        new = batch
-        existing = _read_days(spark, path, days) if _Files(spark).has_data(path) else None
-        if existing is not None:
-            existing = existing.where(F.col(BATCH) != F.lit(batch_id)).select(
-                ROW_KEY, *[f"`{c}`" for c in SILVER_COLUMNS])
-            cond = [batch[ROW_KEY] == existing[ROW_KEY]] + [
-                batch[f"`{c}`"].eqNullSafe(existing[f"`{c}`"]) for c in SILVER_COLUMNS]
-            new = batch.join(existing, cond, "left_anti")
-        (new.withColumn(BATCH, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(APP_DAY, BATCH).parquet(path))
-        return days
-    finally:
-        batch.unpersist()
+    day = utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY)
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    batch = keyed(rows)
+    new = batch
+    existing = _read_days(spark, path, days) if _Files(spark).has_data(path) else None
+    if existing is not None:
+        existing = existing.where(F.col(BATCH) != F.lit(batch_id)).select(
+            ROW_KEY, *[f"`{c}`" for c in SILVER_COLUMNS])
+        cond = [batch[ROW_KEY] == existing[ROW_KEY]] + [
+            batch[f"`{c}`"].eqNullSafe(existing[f"`{c}`"]) for c in SILVER_COLUMNS]
+        new = batch.join(existing, cond, "left_anti")
+    (new.withColumn(BATCH, F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(APP_DAY, BATCH).parquet(path))
+    return days
 
 
 def batch_rows(spark: SparkSession, path: str, batch_id: int, days=None) -> DataFrame:
