@@ -25,8 +25,10 @@ from vaxlake.sources.tables import read_table
 NEIGHBOURS = 20
 # Share of the directions on which a vector must collide, and share of a block that must do so before the search ends.
 COLLISION_SHARE = 0.75
-VERIFIED_SHARE = 0.08
+VERIFIED_SHARE = 0.1
 GROWTH = 1.15
+# Short vectors are turned several times, so that there are at least this many directions.
+DIRECTIONS = 64
 ROWS_PER_SLOT = 16_384
 QUERIES_PER_SLOT = 4_096
 CELLS = 256
@@ -43,11 +45,12 @@ class SortedProjections:
         # One more coordinate makes all lengths equal, so that nearness and inner product agree.
         rest = np.sqrt(np.maximum(self.longest ** 2 - norms ** 2, 0))
         size = vectors.shape[1] + 1
-        self.directions = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
+        turns = np.random.default_rng(seed).normal(size=(math.ceil(DIRECTIONS / size), size, size))
+        self.directions = np.concatenate(np.linalg.qr(turns)[0], axis=1)
         projected = np.column_stack([vectors, rest]) / self.longest @ self.directions
         order = projected.argsort(axis=0)
         cells = (np.arange(len(vectors)) * CELLS // len(vectors)).astype(np.uint8)
-        self.cell = np.empty((size, len(vectors)), np.uint8)
+        self.cell = np.empty((self.directions.shape[1], len(vectors)), np.uint8)
         np.put_along_axis(self.cell, order.T, np.broadcast_to(cells, self.cell.shape), axis=1)
         firsts = np.searchsorted(cells, np.arange(CELLS))
         self.edges = np.take_along_axis(projected, order, 0)[np.minimum(firsts, len(vectors) - 1)]
