@@ -50,7 +50,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     tasks = shuffle_width(docs.sparkSession)
     hot = frequent_texts(docs, tasks)
     spread = F.when(F.col("text_sha256").isin(hot), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(-1)
-    keys = ["prefix", "text_sha256", "part"]
+    # A constant part would drop out of the window's keys, and Spark would shuffle the texts again.
+    keys = ["prefix", "text_sha256", "part"] if hot else ["prefix", "text_sha256"]
     placed = (normalised(docs).withColumn("prefix", F.substring("content", 1, 16)).withColumn("part", spread)
               .repartitionByRange(tasks, *keys))
     order = Window.partitionBy(*keys, "content").orderBy(F.desc("points"), F.asc_nulls_last("doc_id"))
