@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxlake.llm.shared import shuffle_width
 from vaxlake.sources.tables import read_table
 
 NEIGHBOURS = 20
@@ -30,6 +29,8 @@ GROWTH = 1.15
 # Short vectors are turned several times, so that there are at least this many directions.
 DIRECTIONS = 64
 ROWS_PER_SLOT = 16_384
+# Fewer slots would leave executors idle; more would only multiply the candidates.
+LEAST_SLOTS = 32
 QUERIES_PER_SLOT = 4_096
 CELLS = 256
 
@@ -111,7 +112,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), is_query.alias("asks"),
         F.size("embedding").alias("dims"))
     n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count(F.when(F.col("asks"), 1))).first()
-    row_slots = max(shuffle_width(vectors.sparkSession), math.ceil(n_rows / ROWS_PER_SLOT))
+    row_slots = max(LEAST_SLOTS, math.ceil(n_rows / ROWS_PER_SLOT))
     query_slots = max(1, math.ceil(n_queries / QUERIES_PER_SLOT))
     own = lambda slots: F.pmod(F.xxhash64("id"), F.lit(slots)).cast("int")
     every = lambda slots: F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
