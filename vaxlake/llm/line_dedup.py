@@ -36,10 +36,11 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
             F.min(F.struct("doc_id", "line_no")).alias("first"))
         .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1))
     near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN) + 1)
-    exact = (lines.join(near.select("line_hash"), "line_hash").groupBy("line_hash")
-             .agg(F.countDistinct("site").alias("exact_sites")))
-    return (spread.join(exact, "line_hash", "left")
-            .where(F.coalesce("exact_sites", "sites") >= min_sites).select("line_hash", "first"))
+    # One row per line and site before the join, so that a very common line doesn't pile up in one task.
+    exact = (lines.select("line_hash", "site").distinct().join(near.select("line_hash"), "line_hash")
+             .groupBy("line_hash").agg(F.count("site").alias("exact_sites")))
+    return checkpointed(spread.join(exact, "line_hash", "left")
+                        .where(F.coalesce("exact_sites", "sites") >= min_sites).select("line_hash", "first"))
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
