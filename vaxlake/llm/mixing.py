@@ -73,7 +73,7 @@ def source_cuts(sized: DataFrame, weights: dict[str, float] | None = None, share
 
     ``weights`` maps source keys to weights, so the number of sources is
     bounded by what a caller can write down; only their totals reach the
-    driver. The document in which a budget ends is taken if that brings the
+    driver, and the result is small enough to broadcast. The document in which a budget ends is taken if that brings the
     source closer to its target.
     """
     sizes = {r["source_key"]: r["size"] for r in
@@ -86,7 +86,7 @@ def source_cuts(sized: DataFrame, weights: dict[str, float] | None = None, share
     targets = sized.sparkSession.createDataFrame(
         plan, "source_key string, source_size long, target double, repeats int, rest double")
     last = (with_running_sum(sized, "source_key", "order_key", "size", "before")
-            .join(targets.select("source_key", "rest"), "source_key")
+            .join(F.broadcast(targets.select("source_key", "rest")), "source_key")
             .where((F.col("rest") > 0) & (F.col("before") + F.col("size") / 2 <= F.col("rest")))
             .groupBy("source_key").agg(F.max("order_key").alias("last_key")))
     return checkpointed(targets.join(last, "source_key", "left"))
@@ -109,7 +109,7 @@ def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None, shar
         F.col("source_key").alias("_source"), F.struct("repeats", "last_key").alias("_cut"))
     taken = (F.col("_cut.repeats") + F.when(
         random_key([F.col("doc_id"), F.col("text")], seed) <= F.col("_cut.last_key"), 1).otherwise(0))
-    return (docs.join(cuts, source_key(docs["source"]) == F.col("_source"))
+    return (docs.join(F.broadcast(cuts), source_key(docs["source"]) == F.col("_source"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), taken)))
             .where(F.col("_copy") > 0).select(*[docs[f"`{c}`"] for c in docs.columns]))
 
@@ -117,5 +117,5 @@ def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None, shar
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     sized = keyed_sizes(documents(spark, base_dir))
-    return sized.join(source_cuts(sized), "source_key").select(
+    return sized.join(F.broadcast(source_cuts(sized)), "source_key").select(
         "doc_id", "size", "source_size", "target", (copies_taken() * F.col("size")).cast("long").alias("taken"))
