@@ -23,10 +23,12 @@ WINDOW = 256
 EMBEDDING = 6
 FILTERS_PER_WIDTH = {2: 8, 3: 8, 4: 8}
 SAMPLED_PER_LANGUAGE = 800
+# The sample of a language is drawn in this many independent parts, so that no task ranks all of its rows.
+SAMPLE_PARTS = 80
 EXCERPTS = 3
 EXCERPT_CHARS = 240
 UNKNOWN = "und"
-MIN_SCORE = 0.5
+MIN_SCORE = 0.35
 
 
 @dataclass
@@ -111,13 +113,14 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, batch: int = 64,
 
 def labelled_excerpts(docs: DataFrame, learn: Column, per_language: int = SAMPLED_PER_LANGUAGE) -> list[tuple]:
     """Text excerpts and languages of at most ``per_language`` random learning rows of each language."""
-    drawn = Window.partitionBy("lang").orderBy("draw")
+    drawn = Window.partitionBy("lang", "part").orderBy("draw")
     length = F.greatest(F.char_length("text") - EXCERPT_CHARS, F.lit(1))
     excerpts = F.array(*[F.substring(F.col("text"), F.pmod(F.xxhash64("doc_id", F.lit(i)), length).cast("int") + 1,
                                      F.lit(EXCERPT_CHARS)) for i in range(EXCERPTS)])
     return (docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
             .select("lang", excerpts.alias("excerpts"), F.xxhash64(F.lit(29), "doc_id").alias("draw"))
-            .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language)
+            .withColumn("part", F.pmod("draw", F.lit(SAMPLE_PARTS)))
+            .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language // SAMPLE_PARTS)
             .select("lang", F.explode("excerpts").alias("excerpt")).where(F.col("excerpt").rlike(r"\p{L}"))
             .orderBy("lang", F.xxhash64("excerpt")).collect())
 
