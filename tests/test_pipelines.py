@@ -148,6 +148,9 @@ def test_daily_merge_continues_after_a_stop(spark, data_root, tmp_path):
     p.incremental_merge(hits, path, days[:5])  # the load stops after five days
     merged = p.MergeProgress(spark, f"{path}/_merged_days").merged()
     assert merged == set(days[:5])
+    files = set(glob.glob(f"{path}/app_day=*/*/*.parquet"))
+    p.incremental_merge(hits, path, days[:5])  # unchanged days are skipped
+    assert set(glob.glob(f"{path}/app_day=*/*/*.parquet")) == files
     result = p.incremental_merge(hits, path, days[:3] + days[3:12])  # rerun, overlapping
     expected = p.silver_rows(hits.where(F.col("slice_day").isin(days[:12])))
     assert normalized(result.collect()) == normalized(expected.collect())

@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--base", required=True, help="folder holding <table>.parquet files")
+    run.add_argument("--silver", default=None, help="folder of a written silver table that dose jobs read instead of the hits")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     run.add_argument("--shuffle-partitions", type=int, default=None)
     run.add_argument("--show", type=int, default=20)
@@ -64,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
     from vaxlake.session import build_session
     spark = build_session(f"vaxlake-{args.job}", master=args.master,
                           shuffle_partitions=args.shuffle_partitions)
+    if args.silver:
+        from vaxlake.plans.common import STORED_SILVER
+        spark.conf.set(STORED_SILVER, args.silver)
     result = jobs[args.job][0](spark, args.base)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -13,20 +13,20 @@ from vaxlake.schema import DATE_FIELDS, INT_FIELDS, LONG_FIELDS, TIMESTAMP_FIELD
 
 # Integer text: optional sign and digits, optionally followed by a '.' fraction
 # that is dropped (so "034.0" reads as 34).
-INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Decimal text for doubles: sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # ISO 8601 date or date-time with optional fraction and optional Z / +-hh:mm.
 ISO_TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 # A yyyy-MM-dd date at the start of the text; anything after it is ignored.
 ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 # Month-first forms some source systems send.
-US_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-US_TIMESTAMP_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+US_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+US_TIMESTAMP_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

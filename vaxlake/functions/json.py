@@ -11,6 +11,16 @@ from vaxlake.schema import HIT_SCHEMA, RESPONSE_RAW_HITS_SCHEMA
 _TEXT_ARRAY = T.ArrayType(T.StringType())
 
 
+def whole_json(text: Column, kind: T.DataType) -> Column:
+    """Parse text that holds exactly one JSON value; NULL if anything follows it.
+
+    ``from_json`` stops after the first value, so the text is parsed as the
+    only element of an array.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind))
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+
+
 def response_raw_hits(body: Column | str) -> Column:
     """The ``hits.hits`` array of a response body, each hit as its JSON text.
 
@@ -19,7 +29,7 @@ def response_raw_hits(body: Column | str) -> Column:
     does not declare.
     """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, RESPONSE_RAW_HITS_SCHEMA)["hits"]["hits"]
+    return whole_json(c, RESPONSE_RAW_HITS_SCHEMA)["hits"]["hits"]
 
 
 def parse_hit(text: Column | str) -> Column:
@@ -53,12 +63,8 @@ def envelope_elements(element: Column | str) -> Column:
     """
     c = F.col(element) if isinstance(element, str) else element
     head = F.ltrim(c)
-    as_array = F.from_json(c, _TEXT_ARRAY)
-    # json_object_keys is NULL unless the text is a well-formed JSON object, and
-    # unlike a parse into a struct it does not build the values.
-    is_object = F.json_object_keys(c).isNotNull()
-    hits = (F.when(head.startswith("["), as_array)
-            .when(head.startswith("{") & is_object, F.array(c)))
+    hits = (F.when(head.startswith("["), whole_json(c, _TEXT_ARRAY))
+            .when(head.startswith("{") & whole_json(c, T.StringType()).isNotNull(), F.array(c)))
     return F.coalesce(hits, F.array(F.lit(None).cast("string")))
 
 

@@ -1,16 +1,17 @@
 """Adding batches of silver rows to a silver table without repeats.
 
-Silver written this way is partitioned by application day and by the batch
-that added the rows. A batch adds the rows not already present in other
-batches (equality on all 40 columns, NULL equal to NULL) and overwrites
-only its own partitions, so replaying a batch after a failure writes the
-same rows again instead of adding them twice. The anti-join reads only the
-application days the batch touches.
+Silver written this way is partitioned by application day and by the name of
+the batch that added the rows. A batch appends the rows that no batch has
+stored yet and never replaces files, so replaying it, or using its name
+again, neither loses nor repeats rows. Rows are compared by a 256-bit digest
+of all 40 columns, which is stored with them; the comparison reads only the
+digests of the application days that the batch touches. One writer at a time
+may add to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import utc_day
@@ -56,7 +57,8 @@ def day_folder(path: str, day) -> str:
     return f"{path.rstrip('/')}/{APP_DAY}={value}"
 
 
-def _read_days(spark: SparkSession, path: str, days, batch_id: int | None = None) -> DataFrame | None:
+def _read_days(spark: SparkSession, path: str, days, batch: str | None = None,
+               schema: str | None = None) -> DataFrame | None:
     """The table's rows in the given day folders only (and one batch, if given).
 
     Listing just these folders keeps the cost of a batch independent of how
@@ -64,54 +66,55 @@ def _read_days(spark: SparkSession, path: str, days, batch_id: int | None = None
     """
     files = _Files(spark)
     folders = [day_folder(path, d) for d in days]
-    if batch_id is not None:
-        folders = [f"{f}/{BATCH}={batch_id}" for f in folders]
+    if batch is not None:
+        folders = [f"{f}/{BATCH}={batch}" for f in folders]
     folders = [f for f in folders if files.exists(f)]
     if not folders:
         return None
-    return spark.read.option("basePath", path).parquet(*folders)
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(*folders)
+
+
+def row_digest() -> Column:
+    """SHA-256 of a silver row; fields are named in the digested text, so NULLs can't shift values."""
+    row = F.to_json(F.struct(*[f"`{c}`" for c in SILVER_COLUMNS]),
+                    {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.sha2(row.cast("binary"), 256))
 
 
 def keyed(rows: DataFrame) -> DataFrame:
-    """Silver rows, distinct, with their application day and a row hash."""
-    cols = [F.col(f"`{c}`") for c in SILVER_COLUMNS]
-    return rows.select(*cols).distinct().select(
-        *cols, utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY), F.xxhash64(*cols).alias(ROW_KEY))
+    """Silver rows with their application day and digest, equal rows once."""
+    return rows.select(*[f"`{c}`" for c in SILVER_COLUMNS]).distinct().withColumns(
+        {APP_DAY: utc_day(F.col("vacina_dataAplicacao")), ROW_KEY: row_digest()})
 
 
-def merge_batch(rows: DataFrame, path: str, batch_id: int) -> list:
-    """Add the rows of one batch that the table does not hold yet; return the days touched.
+def merge_batch(rows: DataFrame, path: str, batch) -> list:
+    """Add the rows that the table does not hold yet under the name ``batch``; return the days touched.
 
     Two passes over the batch: a one-column pass lists the application days
-    it touches (few, bounded by the calendar; the deduplication drops out of
-    that plan), then one query deduplicates the batch, anti-joins it with
-    those days of the table and writes the new rows. Keeping the second pass
-    a single query lets adaptive execution size its partitions to the batch.
+    it touches (few, bounded by the calendar), then one query deduplicates
+    the batch, anti-joins it with those days' digests and appends the new
+    rows. The rows are rebalanced by day before the write, so a day gets as
+    few files as its size asks for.
     """
     spark = rows.sparkSession
     configure(spark)
     day = utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY)
     days = [r[0] for r in rows.select(day).distinct().collect()]
-    batch = keyed(rows)
-    new = batch
-    existing = _read_days(spark, path, days) if _Files(spark).has_data(path) else None
+    new = keyed(rows)
+    existing = _read_days(spark, path, days, schema=f"{ROW_KEY} binary")
     if existing is not None:
-        existing = existing.where(F.col(BATCH) != F.lit(batch_id)).select(
-            ROW_KEY, *[f"`{c}`" for c in SILVER_COLUMNS])
-        cond = [batch[ROW_KEY] == existing[ROW_KEY]] + [
-            batch[f"`{c}`"].eqNullSafe(existing[f"`{c}`"]) for c in SILVER_COLUMNS]
-        new = batch.join(existing, cond, "left_anti")
-    (new.withColumn(BATCH, F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(APP_DAY, BATCH).parquet(path))
+        new = new.join(existing.select(ROW_KEY), ROW_KEY, "left_anti")
+    (new.withColumn(BATCH, F.lit(str(batch))).hint("rebalance", APP_DAY)
+     .write.mode("append").partitionBy(APP_DAY, BATCH).parquet(path))
     return days
 
 
-def batch_rows(spark: SparkSession, path: str, batch_id: int, days=None) -> DataFrame:
+def batch_rows(spark: SparkSession, path: str, batch, days=None) -> DataFrame:
     """The rows one batch added; with ``days`` (as ``merge_batch`` returns) only those folders are listed."""
     if days is None:
-        return spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id))
-    rows = _read_days(spark, path, days, batch_id)
+        return spark.read.parquet(path).where(F.col(BATCH) == F.lit(str(batch)))
+    rows = _read_days(spark, path, days, str(batch))
     if rows is None:
         return spark.read.parquet(path).where(F.lit(False))
     return rows

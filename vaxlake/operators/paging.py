@@ -16,8 +16,6 @@ from vaxlake.functions.dates import date_literal
 from vaxlake.session import checkpoint_dir
 
 INDEX_MS = "index_ms"
-# Largest (partition, group) offsets table the rank broadcasts.
-MAX_BROADCAST_OFFSETS = 1_000_000
 HIT_ID = "hit_id"
 
 
@@ -89,10 +87,7 @@ def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *by, "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    # The offsets table has at most partitions + groups rows; broadcast it only
-    # when its counted size confirms that, otherwise join it by shuffling.
-    small = offsets.count() <= MAX_BROADCAST_OFFSETS
-    joined = numbered.join(F.broadcast(offsets) if small else offsets, ["_part", *by])
+    joined = numbered.join(offsets, ["_part", *by])
     rank = F.col("_offset") + F.col("_row") - F.col("_first")
     return joined.withColumn("rank", rank).drop("_part", "_row", "_first", "_offset")
 

@@ -232,7 +232,7 @@ def late_arrival_lag(silver: DataFrame, late_after_seconds: int = LATE_AFTER_SEC
         F.count(F.when(lag_us > late_after_seconds * 1_000_000, True)).alias("late_rows"),
         F.max(lag_us).alias("max_lag_us"))
     return per_day.select("day", "rows", "late_rows",
-                          (F.col("max_lag_us") / F.lit(MICROS_PER_DAY)).cast("long").cast("int")
+                          F.floor(F.col("max_lag_us") / F.lit(MICROS_PER_DAY)).cast("int")
                           .alias("max_lag_days"))
 
 

@@ -121,7 +121,7 @@ LATE_ARRIVAL_LAG_SQL = f"""with r as (
     epoch_us(index_timestamp) - epoch_us(vacina_dataAplicacao) as lag from {S}
   where vacina_dataAplicacao is not null and index_timestamp is not null)
 select day, count(*) as rows, count(*) filter (where lag > 604800000000) as late_rows,
-  cast(trunc(max(lag) / 86400000000.0) as integer) as max_lag_days from r group by 1"""
+  cast(floor(max(lag) / 86400000000.0) as integer) as max_lag_days from r group by 1"""
 
 _LATEST_SQL = f"""with r as (select * from {S} where document_id is not null),
 o as (select *, row_number() over (partition by document_id order by version desc nulls last,

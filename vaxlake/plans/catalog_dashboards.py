@@ -1,106 +1,26 @@
-"""The five dashboard questions as parameterized Spark SQL over the silver catalog table.
-
-For SQL clients and BI tools that query the registered table by name. The
-filters are named parameters, never spliced text: ``:start`` and ``:end``
-(timestamps, end exclusive) and ``:states`` (an array of home states; the
-state condition is left out when no states are given). Each statement returns the same rows as the DataFrame
-operator of the same name in ``vaxlake.plans.dashboard``.
-"""
+"""The five dashboard questions over a silver table that is named in the catalog."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaxlake.operators.filters import INGEST_END, INGEST_START
+from vaxlake.plans import dashboard
 from vaxlake.session import configure
 
-FILTERS = """vacina_dataAplicacao >= CAST(:start AS TIMESTAMP)
-  AND vacina_dataAplicacao < CAST(:end AS TIMESTAMP)
-  /*states*/"""
-STATE_FILTER = "AND array_contains(:states, paciente_endereco_uf)"
-
-DOSE_TOTALS = f"""SELECT
-  CASE
-    WHEN vacina_descricao_dose IN ('1° Dose', '1ª Dose', 'Dose', 'Única') THEN 'Primeira Dose'
-    WHEN vacina_descricao_dose IN ('2° Dose', '2ª Dose') THEN 'Segunda Dose'
-    WHEN vacina_descricao_dose IN ('3ª Dose', 'Dose Adicional', '1º Reforço', 'Reforço') THEN 'Terceira Dose'
-    WHEN vacina_descricao_dose IN ('4ª Dose', '2º Reforço') THEN 'Quarta Dose'
-    ELSE vacina_descricao_dose
-  END AS vacina_descricao_dose,
-  count(*) AS quantidade
-FROM {{table}}
-WHERE {FILTERS}
-GROUP BY 1"""
-
-DOSES_BY_WEEKDAY = f"""SELECT
-  get(array('1. Segunda', '2. Terça', '3. Quarta', '4. Quinta', '5. Sexta', '6. Sabádo', '7. Domingo'),
-      weekday(vacina_dataAplicacao)) AS dias,
-  count(*) AS vacinas_aplicadas
-FROM {{table}}
-WHERE {FILTERS}
-GROUP BY 1
-ORDER BY 1 ASC NULLS LAST"""
-
-AVG_DAYS_TO_SECOND_DOSE = f"""SELECT
-  CASE WHEN count(*) > 0 THEN CAST(floor((200 * sum(span) + count(*)) / (2 * count(*))) AS DOUBLE) / 100 END
-    AS avg_days
-FROM (
-  SELECT paciente_id,
-    CAST((unix_micros(max(vacina_dataAplicacao)) - unix_micros(min(vacina_dataAplicacao))) / 86400000000
-         AS BIGINT) AS span
-  FROM {{table}}
-  WHERE {FILTERS}
-    AND vacina_descricao_dose IN ('1° Dose', '1ª Dose', 'Dose', 'Única', '2° Dose', '2ª Dose')
-  GROUP BY paciente_id)
-WHERE span > 0"""
-
-TOP_VACCINE = f"""SELECT vacina_nome, count(*) AS quantidade
-FROM {{table}}
-WHERE {FILTERS}
-GROUP BY 1
-ORDER BY 2 DESC, 1 ASC NULLS LAST
-LIMIT 1"""
-
-TOP_STATE = f"""SELECT paciente_endereco_uf, count(*) AS quantidade
-FROM {{table}}
-WHERE {FILTERS}
-GROUP BY 1
-ORDER BY 2 DESC, 1 ASC NULLS LAST
-LIMIT 1"""
-
-STATEMENTS = {
-    "dose_totals": DOSE_TOTALS,
-    "doses_by_weekday": DOSES_BY_WEEKDAY,
-    "avg_days_to_second_dose": AVG_DAYS_TO_SECOND_DOSE,
-    "top_vaccine": TOP_VACCINE,
-    "top_state": TOP_STATE,
+QUESTIONS = {
+    "dose_totals": dashboard.dose_totals,
+    "doses_by_weekday": dashboard.doses_by_weekday,
+    "avg_days_to_second_dose": dashboard.avg_days_to_second_dose,
+    "top_vaccine": dashboard.top_vaccine,
+    "top_state": dashboard.top_state,
 }
 
 
-def _timestamp_text(value) -> str:
-    if isinstance(value, dt.datetime):
-        return value.isoformat(sep=" ")
-    if isinstance(value, dt.date):
-        return value.isoformat() + " 00:00:00"
-    return str(value)
-
-
 def run_dashboard(spark: SparkSession, name: str, table: str, start=INGEST_START, end=INGEST_END,
                   states=None) -> DataFrame:
-    """Run one dashboard statement against a catalog table with bound parameters."""
+    """Answer one dashboard question from a catalog table; only the columns it needs are read."""
     configure(spark)
-    try:
-        statement = STATEMENTS[name]
-    except KeyError:
-        raise ValueError(f"unknown dashboard {name!r}; expected one of {sorted(STATEMENTS)}") from None
-    if not table.replace("_", "").replace(".", "").isalnum():
-        raise ValueError(f"not a table name: {table!r}")
-    args = {"start": _timestamp_text(start), "end": _timestamp_text(end)}
-    statement = statement.replace("{table}", table)
-    if states:
-        args["states"] = F.array(*[F.lit(s) for s in states])
-        statement = statement.replace("/*states*/", STATE_FILTER)
-    return spark.sql(statement, args=args)
+    if name not in QUESTIONS:
+        raise ValueError(f"unknown dashboard {name!r}; expected one of {sorted(QUESTIONS)}")
+    return QUESTIONS[name](spark.table(table), start, end, states)

@@ -34,6 +34,7 @@ SILVER_TABLE = "vaccinations_silver"
 SILVER_BY_DAY_TABLE = "vaccinations_silver_by_day"
 BRONZE_PAGE_SIZE = 500
 APP_DAY = "app_day"
+EMPTY_DAY = "no-hits"
 
 
 # Hits to silver ---------------------------------------------------------------
@@ -71,17 +72,19 @@ def incremental_merge(hits: DataFrame, path: str, days=None) -> DataFrame:
     """Merge the hits one day slice at a time, in day order, as a daily load does.
 
     Each day adds only rows the table lacks, so re-running a day changes
-    nothing. After each day a marker is written under ``<path>/_merged_days``
-    (hidden from readers of the table); a load that stopped continues with
-    the first day without a marker. The list of days is collected on the
-    driver; it is bounded by the calendar.
+    nothing. After each day a marker with a digest of its hits is written
+    under ``<path>/_merged_days`` (hidden from readers of the table); a load
+    that stopped continues with the first unmarked day, and a day whose hits
+    have changed since is merged again. The list of days and digests is
+    collected on the driver; it is bounded by the calendar.
     """
     spark = hits.sparkSession
-    if days is None:
-        days = [r[0] for r in hits.select("slice_day").distinct().orderBy("slice_day").collect()]
+    content = F.xxhash64("hit_id", F.to_json("source"))
+    found = {r[0]: f"{r[1]}-{r[2]}" for r in hits.groupBy("slice_day").agg(
+        F.count(F.lit(1)), F.sum(F.pmod(content, F.lit(2 ** 31)))).collect()}
+    days = sorted(found) if days is None else days
     progress = MergeProgress(spark, f"{path.rstrip('/')}/_merged_days")
-    done = progress.merged()
-    todo = [d for d in days if d not in done]
+    todo = [d for d in days if not progress.is_merged(d, found.get(d, EMPTY_DAY))]
     if todo:
         # Stage the input once by day slice, so each day reads only its folder
         # instead of scanning the whole input again.
@@ -90,14 +93,14 @@ def incremental_merge(hits: DataFrame, path: str, days=None) -> DataFrame:
         for day in todo:
             folder = f"{staged}/slice_day={day.isoformat()}"
             if folder_exists(spark, folder):
-                day_hits = spark.read.option("basePath", staged).parquet(folder)
-                merge_batch(silver_rows(day_hits), path, batch_id=day.toordinal())
-            progress.mark(day)
+                day_hits = spark.read.schema(hits.schema).option("basePath", staged).parquet(folder)
+                merge_batch(silver_rows(day_hits), path, f"day-{day.isoformat()}")
+            progress.mark(day, found.get(day, EMPTY_DAY))
     return merged_silver(spark, path)
 
 
 class MergeProgress:
-    """Empty marker files, one per merged day, in a folder of the table."""
+    """A folder per merged day, holding an empty file for each digest of the hits merged."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.jvm = spark._jvm
@@ -109,8 +112,14 @@ class MergeProgress:
             return set()
         return {dt.date.fromisoformat(s.getPath().getName()) for s in self.fs.listStatus(self.folder)}
 
-    def mark(self, day: dt.date) -> None:
-        self.fs.create(self.jvm.org.apache.hadoop.fs.Path(self.folder, day.isoformat()), True).close()
+    def _marker(self, day: dt.date, digest: str):
+        return self.jvm.org.apache.hadoop.fs.Path(self.folder, f"{day.isoformat()}/{digest}")
+
+    def is_merged(self, day: dt.date, digest: str) -> bool:
+        return self.fs.exists(self._marker(day, digest))
+
+    def mark(self, day: dt.date, digest: str) -> None:
+        self.fs.create(self._marker(day, digest), True).close()
 
 
 def split_valid_hits(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,8 +159,11 @@ def pack_hit_pages(hits: DataFrame, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
     slice_day, page, hits (array of JSON texts in order). A page is bounded
     by ``size``, so collecting it is bounded too.
     """
-    r = ranked(hits, ["slice_day"]).withColumn("page", (F.col("rank") / size).cast("int"))
-    pages = r.groupBy("slice_day", "page").agg(
+    text_key = F.xxhash64("hit").alias("text_key")  # tells versions of one hit apart
+    keys = ["slice_day", "hit_id", "text_key"]
+    places = (ranked(hits.select("slice_day", "index_ms", "hit_id", text_key), ["slice_day"])
+              .withColumn("page", (F.col("rank") / size).cast("int")).select(*keys, "page", "rank"))
+    pages = hits.select("slice_day", "hit_id", text_key, "hit").join(places, keys).groupBy("slice_day", "page").agg(
         F.sort_array(F.collect_list(F.struct("rank", "hit"))).alias("items"))
     return pages.select("slice_day", "page", F.transform("items", lambda x: x["hit"]).alias("hits"))
 
@@ -221,16 +233,20 @@ def backfill(responses: DataFrame, bronze_path: str, start=INGEST_START, end=ING
 
 
 def store_hits(hits: DataFrame, bronze_path: str, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
-    """Write each distinct (slice_day, hit_id) once as bronze pages; read them back.
+    """Add each distinct (slice_day, hit_id) that bronze lacks as new pages; read all hits back.
 
     Input columns: slice_day, hit_id, index_ms, hit (JSON text). A hit that
-    several runs or retries received is one row; its text is the same in
-    each, and the smallest is kept so reruns write identical files.
+    several runs or retries received is one row. Pages already stored stay as
+    they are, so a day can be stored in parts, and storing it again adds
+    nothing.
     """
+    spark = hits.sparkSession
     distinct = hits.where(F.col("hit_id").isNotNull()).groupBy("slice_day", "hit_id").agg(
         F.min("index_ms").alias("index_ms"), F.min("hit").alias("hit"))
-    write_hit_pages(pack_hit_pages(distinct, size), bronze_path)
-    return stored_hits(hits.sparkSession, bronze_path)
+    stored = bronze_records(spark, bronze_path).select("slice_day", "hit_id")
+    new = distinct.join(stored, ["slice_day", "hit_id"], "left_anti")
+    write_hit_pages(pack_hit_pages(new, size), bronze_path, mode="append")
+    return stored_hits(spark, bronze_path)
 
 
 def backfill_from_search(spark: SparkSession, url: str, bronze_path: str, start=INGEST_START,

@@ -19,15 +19,15 @@ DAY_FOLDER = "date"
 
 
 def write_envelope_lines(lines: DataFrame, path: str, day_col: str = "slice_day",
-                         line_col: str = "line") -> None:
-    """Write one gzip file per row under ``date=<day>/``, replacing only those days.
+                         line_col: str = "line", mode: str = "overwrite") -> None:
+    """Write one gzip file per row under ``date=<day>/``, replacing only those days, or adding to them.
 
     Each row is one envelope line. ``maxRecordsPerFile=1`` gives one file per
     page, as gzip cannot be split; dynamic partition overwrite means a rerun
     replaces the days it writes and leaves other days alone.
     """
     out = lines.select(F.col(line_col).alias("value"), F.col(day_col).alias(DAY_FOLDER))
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", 1)
      .option("compression", "gzip")
@@ -35,18 +35,22 @@ def write_envelope_lines(lines: DataFrame, path: str, day_col: str = "slice_day"
      .text(path))
 
 
-def write_hit_pages(pages: DataFrame, path: str) -> None:
+def write_hit_pages(pages: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write packed pages: rows of (slice_day, page, hits array of hit JSON texts)."""
-    write_envelope_lines(pages.select("slice_day", envelope_line(F.col("hits")).alias("line")), path)
+    write_envelope_lines(pages.select("slice_day", envelope_line(F.col("hits")).alias("line")), path, mode=mode)
 
 
 def read_envelopes(spark: SparkSession, path: str, days: str = "*") -> DataFrame:
     """Read envelope files with their day: columns ``id array<string>, slice_day date``.
 
     ``days`` is a glob over the day folders; ``basePath`` keeps the ``date``
-    partition column when only some folders are read.
+    partition column when only some folders are read. Without any day folder
+    the result is empty.
     """
     configure(spark)
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{DAY_FOLDER}={days}")
+    if not folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders):
+        return spark.createDataFrame([], "id array<string>, slice_day date")
     df = (spark.read.schema(ENVELOPE_SCHEMA)
           .option("basePath", path)
           .json(f"{path.rstrip('/')}/{DAY_FOLDER}={days}"))

@@ -19,6 +19,9 @@ def write_silver(rows: DataFrame, path: str, partition_by: list[str] | None = No
     replaced. Timestamps are written as INT64 microseconds (session setting).
     """
     configure(rows.sparkSession)
+    if partition_by:
+        # Without this every task would write a file for every partition it holds rows of.
+        rows = rows.hint("rebalance", *partition_by)
     if SORT_COLUMN in rows.columns:
         # Rows arrive hash-partitioned from the deduplication; sorting each
         # partition by application time (no shuffle) gives row groups narrow

@@ -2,10 +2,11 @@
 
 Each micro-batch is refined to silver rows and merged into the silver table
 with ``vaxlake.operators.merge.merge_batch``: rows already present (from any
-earlier batch) are skipped, and the batch overwrites only its own
-partitions. The streaming checkpoint records which input files each batch
-read; a batch that is replayed after a failure rewrites the same rows, so a
-restart neither loses nor repeats rows, however late a row arrives. The
+earlier batch) are skipped, the others are appended. The streaming checkpoint
+records which input files each batch read; a batch that is replayed after a
+failure adds only what is still missing, so a restart neither loses nor
+repeats rows, however late a row arrives. Batches carry the stream's own id,
+so a new checkpoint may go on with an existing table. The
 silver table itself is the deduplication state: it is partitioned by
 application day, so a batch reads back only the days it touches, and no
 unbounded state store is kept.
@@ -17,6 +18,7 @@ totals are the sum over batches, a table of (batches x groups) rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +43,22 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream when it creates its checkpoint, kept over restarts."""
+    return "stream-" + json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def _merging(refine: Callable[[DataFrame], DataFrame], silver_path: str,
-             increments: dict[str, Increment] | None):
+             checkpoint: str, increments: dict[str, Increment] | None):
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = merge_batch(refine(batch), silver_path, batch_id)
+        name = f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        days = merge_batch(refine(batch), silver_path, name)
         if not increments:
             return
-        added = batch_rows(batch.sparkSession, silver_path, batch_id, days).select(
+        added = batch_rows(batch.sparkSession, silver_path, name, days).select(
             *[f"`{c}`" for c in SILVER_COLUMNS])
         for path, increment in increments.items():
-            (increment(added).withColumn(BATCH, F.lit(batch_id))
+            (increment(added).withColumn(BATCH, F.lit(name))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BATCH).parquet(path))
     return process
@@ -60,7 +68,7 @@ def hits_to_silver_stream(hits: DataFrame, silver_path: str, checkpoint: str,
                           increments: dict[str, Increment] | None = None,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a stream that merges fetched hits into silver (and writes increments)."""
-    return _start(hits, _merging(silver_rows, silver_path, increments), checkpoint,
+    return _start(hits, _merging(silver_rows, silver_path, checkpoint, increments), checkpoint,
                   available_now, processing_time)
 
 
@@ -71,7 +79,7 @@ def _envelopes_to_silver(batch: DataFrame) -> DataFrame:
 def bronze_to_silver_stream(envelopes: DataFrame, silver_path: str, checkpoint: str,
                             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a stream that refines new bronze envelopes (``id`` lists) into silver."""
-    return _start(envelopes, _merging(_envelopes_to_silver, silver_path, None), checkpoint,
+    return _start(envelopes, _merging(_envelopes_to_silver, silver_path, checkpoint, None), checkpoint,
                   available_now, processing_time)
 
 
