@@ -30,6 +30,8 @@ BLOCK_WORDS = 1_000_000
 HELD_OUT_EVERY = 16
 BUCKETS = 48
 EM_ROUNDS = 10
+# The corpus counts are added up in parts of the key range, one for this many blocks, so that a part fits a task.
+BLOCKS_PER_PART = 2
 # Keys of the end of a text and of the context before its first word; even keys are words, odd ones word pairs.
 END, START = np.uint64(0x51A7E0DD5EED0002), np.uint64(0x51A7E0DD5EED0004)
 
@@ -142,7 +144,7 @@ class Block:
 
 def corpus_totals(blocks: DataFrame) -> DataFrame:
     """For every block, the corpus counts of its n-grams, in key order within each part of the key range."""
-    parts = 2 * shuffle_width(blocks.sparkSession)
+    parts = max(2 * shuffle_width(blocks.sparkSession), blocks.count() // BLOCKS_PER_PART)
     edges = (np.arange(1, parts) * (2 ** 64 // parts)).astype(np.uint64)
     request, reply = arrow_schema(REQUEST), arrow_schema(REPLY)
 
