@@ -120,3 +120,28 @@ def test_backfill_from_search_stores_each_hit_once(spark, tmp_path):
                          [(dt.date(2022, 1, 2), f"d{i:02d}") for i in range(4)])
     files = glob.glob(str(tmp_path / "bronze" / "date=*" / "*.gz"))
     assert len(files) == 3 + 2  # pages of at most 3 hits per day; no files for the empty day
+
+
+def test_interrupted_days_resume_at_their_cursor(spark, tmp_path):
+    """Made-up hits; the first day stopped between two hits of one index time, the second never ran."""
+    from vaxlake.plans.pipelines import resume_from_search, store_hits
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+    times = [100, 200, 300, 300, 400, 500]
+    hits = [make_hit(f"a{i}", "2022-01-01T10:00:00", t) for i, t in enumerate(times)]
+    hits += [make_hit(f"b{i}", "2022-01-02T10:00:00", t) for i, t in enumerate(times)]
+    hits += [make_hit("c0", "2022-01-03T10:00:00", 100)]
+    index, bronze = tmp_path / "index.json", str(tmp_path / "bronze")
+    index.write_text(json.dumps(hits))
+    days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
+    before = [(days[0], h["_id"], h["_source"]["@timestamp"], json.dumps(h)) for h in hits[:3]]
+    store_hits(spark.createDataFrame(before, "slice_day date, hit_id string, index_ms long, hit string"), bronze)
+    runs = spark.createDataFrame(
+        [(1, days[0], dt.datetime(2022, 2, 1), "timeout", "300"), (2, days[2], dt.datetime(2022, 2, 1), "ok", "100")],
+        "run_id long, slice_day date, started_at timestamp, outcome string, last_cursor string")
+    options = dict(fetcher="tests.search_stub:fetch", index_file=str(index), page_size=2, backoff=0)
+    stored = resume_from_search(spark, "stub://search", runs, bronze, "2022-01-01", "2022-01-04", **options)
+    # The third day ended well and is not fetched again.
+    assert sorted(r["hit_id"] for r in stored.collect()) == [f"a{i}" for i in range(6)] + [f"b{i}" for i in range(6)]
+    since = json.dumps({"2022-01-01": 300})
+    again = scan(spark, tmp_path, hits, end="2022-01-04", resume=since)
+    assert sorted(r["hit_id"] for r in again.collect()) == ["a2", "a3", "a4", "a5"]

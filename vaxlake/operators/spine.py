@@ -11,10 +11,8 @@ from vaxlake.functions.dates import as_date, date_literal
 def date_spine(spark: SparkSession, start, end, name: str = "slice_day") -> DataFrame:
     """Days d with start <= d < end; empty when end <= start.
 
-    Built with ``spark.range`` so it is a distributed relation like any
-    other; its size is the number of days, so joins against it can be
-    broadcast safely.
+    Built with ``spark.range``, so it is a distributed relation like any
+    other, and adaptive execution picks how it is joined.
     """
     n_days = max((as_date(end) - as_date(start)).days, 0)
-    days = spark.range(n_days).select(F.date_add(date_literal(start), F.col("id").cast("int")).alias(name))
-    return F.broadcast(days) if n_days <= 100_000 else days
+    return spark.range(n_days).select(F.date_add(date_literal(start), F.col("id").cast("int")).alias(name))

@@ -8,6 +8,7 @@ fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from vaxlake.operators.paging import ranked
 from vaxlake.operators.refine import silver_from_records, silver_rows
 from vaxlake.plans.common import hits_table
 from vaxlake.plans.dashboard import dose_totals
-from vaxlake.plans.ingest import ingest_report, response_hits
+from vaxlake.plans.ingest import ingest_report, response_hits, resume_points
 from vaxlake.schema import RECORD_FIELDS, SILVER_COLUMNS, silver_name
 from vaxlake.session import new_work_dir
 from vaxlake.sources.bronze import read_envelopes, write_hit_pages
@@ -256,6 +257,19 @@ def backfill_from_search(spark: SparkSession, url: str, bronze_path: str, start=
     return store_hits(hits.select("slice_day", "hit_id", "index_ms", "hit"), bronze_path, size)
 
 
+def resume_from_search(spark: SparkSession, url: str, runs: DataFrame, bronze_path: str, start=INGEST_START,
+                       end=INGEST_END, size: int = BRONZE_PAGE_SIZE, **options) -> DataFrame:
+    """Finish the days whose latest run did not end well, each from the last cursor that run stored.
+
+    A cursor holds only an index time, so hits of that time are fetched again
+    and those already in bronze are skipped. A day without a readable cursor
+    starts over. The days collected here are bounded by the calendar.
+    """
+    points = resume_points(runs, start, end).select("slice_day", F.col("resume_cursor").try_cast("long")).collect()
+    return backfill_from_search(spark, url, bronze_path, start, end, size,
+                                resume=json.dumps({day.isoformat(): cursor for day, cursor in points}), **options)
+
+
 def stored_hits(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The hits in bronze as (slice_day, hit_id, document_id, sort_value, hit JSON)."""
     hits = unwrap_envelopes(read_envelopes(spark, bronze_path), keep=["slice_day"])

@@ -21,7 +21,9 @@ Options: ``url``, ``start``, ``end`` (yyyy-MM-dd, end exclusive),
 day into that many equal application-time ranges, each its own partition
 and cursor chain, so a busy day is fetched in parallel), ``max_partitions``
 (default unset: cap the number of concurrent tasks, and so of concurrent
-requests, by giving each task several slices in turn), ``max_retries`` (default 5), ``timeout``
+requests, by giving each task several slices in turn), ``resume`` (default unset: a JSON object of
+days and index times in milliseconds; only these days of the range are fetched, each whole and
+from its index time on, or from its first hit where that is null), ``max_retries`` (default 5), ``timeout``
 seconds (default 60), ``backoff`` seconds (default 1), ``method`` (HTTP
 method of the search request, default POST), ``auth_env`` (name
 of an environment variable on the executors holding an Authorization
@@ -51,8 +53,8 @@ SCHEMA = "slice_day date, day_part int, page int, pos int, hit_id string, index_
 class SliceUnit:
     """One cursor chain: a day, or one of ``parts`` equal time ranges of a day."""
 
-    def __init__(self, day: str, part: int, parts: int):
-        self.day, self.part, self.parts = day, part, parts
+    def __init__(self, day: str, part: int, parts: int, cursor: list | None = None):
+        self.day, self.part, self.parts, self.cursor = day, part, parts, cursor
 
     def bounds(self) -> tuple[str, str]:
         base = dt.datetime.fromisoformat(self.day)
@@ -122,9 +124,15 @@ class PagedSearchReader(DataSourceReader):
     def partitions(self):
         start = dt.date.fromisoformat(self.options["start"])
         end = dt.date.fromisoformat(self.options["end"])
-        parts = max(int(self.options.get("slices_per_day", 1)), 1)
-        units = [SliceUnit((start + dt.timedelta(days=i)).isoformat(), k, parts)
-                 for i in range(max((end - start).days, 0)) for k in range(parts)]
+        days = [(start + dt.timedelta(days=i)).isoformat() for i in range(max((end - start).days, 0))]
+        if "resume" in self.options:
+            since = json.loads(self.options["resume"])
+            # The empty tie-break value sorts first, so hits that share the index time come again.
+            units = [SliceUnit(day, 0, 1, None if since[day] is None else [since[day], ""])
+                     for day in days if day in since]
+        else:
+            parts = max(int(self.options.get("slices_per_day", 1)), 1)
+            units = [SliceUnit(day, k, parts) for day in days for k in range(parts)]
         cap = int(self.options.get("max_partitions", 0)) or len(units)
         groups = [units[i::cap] for i in range(min(cap, len(units)))]
         return [DayPartition(g) for g in groups]
@@ -156,7 +164,7 @@ class PagedSearchReader(DataSourceReader):
 
     def _read_unit(self, fetch, unit: SliceUnit) -> Iterator[tuple]:
         day = dt.date.fromisoformat(unit.day)
-        cursor, page = None, 0
+        cursor, page = unit.cursor, 0
         while True:
             hits = self._fetch_page(fetch, day_query(unit, self.options, cursor))
             if not hits:
