@@ -145,7 +145,7 @@ class Block:
 def corpus_totals(blocks: DataFrame) -> DataFrame:
     """For every block, the corpus counts of its n-grams, in key order within each part of the key range."""
     parts = max(2 * shuffle_width(blocks.sparkSession), blocks.count() // BLOCKS_PER_PART)
-    edges = (np.arange(1, parts) * (2 ** 64 // parts)).astype(np.uint64)
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2 ** 64 // parts)
     request, reply = arrow_schema(REQUEST), arrow_schema(REPLY)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
