@@ -241,3 +241,9 @@ def test_operators_do_not_depend_on_other_packages_importing_them():
                 if f.endswith(".py"):
                     with open(os.path.join(folder, f), encoding="utf-8") as source:
                         assert not re.search(r"vaxlake\.llm|from \.+llm", source.read())
+
+
+def test_main_text_of_a_page_with_very_many_unclosed_elements():
+    labeller = html_text.trained_labeller(html_samples.labelled_pages(60))
+    page = "<article><h1>Title</h1>" + "<b>word<h2>part</i>" * 20_000
+    assert html_text.extract_text(page, labeller).count("part") == 20_000

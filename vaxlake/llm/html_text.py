@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,12 +39,22 @@ EPOCHS = 8
 Features = tuple[str, ...]
 
 
+@lru_cache(16_384)
+def element_features(tag: str, descriptions: tuple[str, ...]) -> Features:
+    """What an element says about the text below it: its tag and the words of its class, id and role."""
+    words = {w for text in descriptions for w in re.findall(r"[a-z]+", text.lower())}
+    return (f"in {tag}", *(f"named {w}" for w in sorted(words)))
+
+
 class BlockReader(HTMLParser):
     """Reads a page into leaf blocks: text with single spaces, and features."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        # How many open elements have each tag and each feature, so that deep pages need no walk up the tree.
+        self.tags: Counter[str] = Counter()
+        self.above: dict[str, int] = {}
         self.blocks: list[tuple[str, Features]] = []
         self.text: list[str] = []
         self.silent = self.links = self.linked = 0
@@ -55,15 +66,19 @@ class BlockReader(HTMLParser):
         self.text, self.linked = [], 0
 
     def features(self, text: str) -> Features:
-        above = {f for _, names in self.open for f in names}
         own = next((tag for tag, _ in reversed(self.open) if tag in BLOCK_TAGS), "none")
         share = self.linked / len(text)
-        return (*above, f"own {own}", f"length {min(len(text).bit_length(), 10)}",
+        return (*self.above, f"own {own}", f"length {min(len(text).bit_length(), 10)}",
                 f"links {0 if share < 0.1 else 1 if share < 0.6 else 2}", f"sentence {text[-1] in '.!?…。'}",
                 f"sign {text[0] in '©®'}", "any")
 
     def close_through(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, names in self.open[at:]:
+            self.tags[tag] -= 1
+            for name in names:
+                self.above[name] -= 1
+                if not self.above[name]:
+                    del self.above[name]
             self.silent -= tag in SILENT_TAGS
             self.links -= tag == "a"
         del self.open[at:]
@@ -72,7 +87,7 @@ class BlockReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
             closed = ENDS.get(tag, {"p"})
-            for at in range(len(self.open) - 1, -1, -1):
+            for at in range(len(self.open) - 1, -1, -1) if any(map(self.tags.get, closed)) else ():
                 if self.open[at][0] in closed:
                     self.close_through(at)
                     break
@@ -81,16 +96,18 @@ class BlockReader(HTMLParser):
         elif tag == "br":
             self.text.append(" ")
         if tag not in VOID_TAGS:
-            words = {w for name, value in attrs if name in ("class", "id", "role") and value
-                     for w in re.findall(r"[a-z]+", value.lower())}
-            self.open.append((tag, (f"in {tag}", *(f"named {w}" for w in words))))
+            names = element_features(tag, tuple([v for name, v in attrs if name in ("class", "id", "role") and v]))
+            self.open.append((tag, names))
+            self.tags[tag] += 1
+            for name in names:
+                self.above[name] = self.above.get(name, 0) + 1
             self.silent += tag in SILENT_TAGS
             self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.tags.get(tag) else ():
             if self.open[at][0] == tag:
                 self.close_through(at)
                 return
