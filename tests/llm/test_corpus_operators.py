@@ -130,6 +130,15 @@ def test_article_text_decodes_references_and_joins_blocks():
     assert html_text.extract_text(None, labeller) == html_text.extract_text("", labeller) == ""
 
 
+@pytest.mark.parametrize("start", ["<body><article>", "<article>", "</head><body><article>", "<head><body><article>"])
+def test_article_text_of_pages_that_leave_out_head_and_body_tags(start):
+    head = "<html><head><meta charset=utf-8><title>Name</title><noscript><img src=x>No script</noscript><style>p {}</style>\n"
+    labeller = html_text.trained_labeller(html_samples.labelled_pages(250))
+    page = head + start + "<h1>Title</h1><p>The text of the article goes on here.</article><footer>&copy; Us</footer>"
+    assert html_text.extract_text(page, labeller) == "Title\nThe text of the article goes on here."
+    assert [text for text, _ in html_text.leaf_blocks(head + "Bare text<p>and more")] == ["Bare text", "and more"]
+
+
 def test_fingerprint_groups_match_brute_force(documents):
     texts = sentences(6, 60, high=200)
     texts += [t + " end" for t in texts[:30]] + [t.upper() for t in texts[:30]] + ["", None, "one", "two words"]

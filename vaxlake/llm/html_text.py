@@ -27,8 +27,10 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 SILENT_TAGS = frozenset("head iframe noscript object script select style svg template textarea title".split())
+# Any other opening tag ends an open head, as does text, because </head> and <body> may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag ends an open element of these kinds, as their end tags may be left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
@@ -83,7 +85,13 @@ class BlockReader(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_through(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in BLOCK_TAGS:
             self.end_block()
             closed = ENDS.get(tag, {"p"})
@@ -115,6 +123,8 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.silent and not data.isspace():
+            self.end_head()
         if not self.silent:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
