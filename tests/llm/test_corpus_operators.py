@@ -68,6 +68,7 @@ def test_boilerplate_stays_once(documents):
 
 def test_packing_returns_every_token_once(documents):
     texts = sentences(2, 120, high=900) + ["a  b", " x", "don't  stop", "日本 語", ""]
+    texts += ["<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>\n", "word <|endoftext|>" * 1500, "<|endoftext|"]
     rows = packing.pack_documents(documents([(i, t, "en", "s") for i, t in enumerate(texts)]),
                                   packing.default_vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

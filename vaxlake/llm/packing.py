@@ -37,13 +37,17 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
     """Spans of at most ``length`` ids of every document, each document ending in ``end_id``.
 
+    ``vocabulary`` is the path of the rank file ``NAME.tiktoken``; the tokenizer's ``NAME.json`` lies beside it.
     A NULL text counts as empty and gives one piece holding only ``end_id``.
     """
-    with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = []
+    for path in (vocabulary, os.path.splitext(vocabulary)[0] + ".json"):
+        with open(path, "rb") as file:
+            files.append(file.read())
+    shared_files = docs.sparkSession.sparkContext.broadcast(files)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(ranks.value)
+        encoder = TokenEncoder(*shared_files.value)
         end = end_id.to_bytes(4, "little")
         for batch in text_slices(batches, "text"):
             rows = []

@@ -1,8 +1,9 @@
-"""Byte-level BPE token ids of whole texts, from a public vocabulary file."""
+"""Byte-level BPE token ids of whole texts, from public vocabulary files."""
 
 from __future__ import annotations
 
 import base64
+import json
 
 import numpy as np
 import tiktoken
@@ -11,12 +12,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 class TokenEncoder:
-    """Encodes texts with the vocabulary of a rank file; names of special tokens are ordinary text."""
+    """Encodes texts with the vocabulary of a rank file and the added tokens of the tokenizer's JSON file.
 
-    def __init__(self, rank_file: bytes):
+    An added token, such as ``<|endoftext|>``, gives its one id wherever it stands in a text.
+    """
+
+    def __init__(self, rank_file: bytes, tokenizer_file: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        added = {token["content"]: token["id"] for token in json.loads(tokenizer_file)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
