@@ -220,6 +220,21 @@ def test_recall_of_nearest_neighbours(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+@pytest.mark.parametrize("shortest", [1, 0.25])
+def test_recall_when_only_a_small_share_is_verified(spark, shortest):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(20_000, 64))
+    vectors *= rng.uniform(shortest, 1, (20_000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") % 100 == 0).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(200), np.arange(0, 20_000, 100)] = -np.inf
+    hits = sum(len(found[100 * i] & set(np.argsort(-row)[:20].tolist())) for i, row in enumerate(scores))
+    assert hits / (20 * 200) >= 0.9
+
+
 OPERATORS = {
     "mix": mixing.mix_documents,
     "exact": exact_dedup.duplicate_groups,
