@@ -174,6 +174,25 @@ def test_dense_and_sparse_buckets_find_the_same_groups():
     assert groups([(r["a"], r["b"]) for r in links]) == groups(near)
 
 
+def test_crowded_buckets_are_split_and_lose_no_near_pair(spark):
+    """All fingerprints agree in their lowest 22 bits, so that one bucket would hold them all."""
+    rng = random.Random(12)
+    centres = [rng.getrandbits(42) << 22 | 5 for _ in range(1500)]
+    bits = {c ^ sum(1 << b for b in rng.sample(range(22, 64), n)) for c in centres for n in (0, 4)}
+    values = np.array(sorted(bits), np.uint64)
+    classes = spark.createDataFrame([(int(b),) for b in values.view(np.int64)], "bits long")
+    buckets = defaultdict(set)
+    for r in simhash.fingerprint_buckets(classes, 4, largest=200).collect():
+        buckets[r["key"]].add(r["bits"] % 2 ** 64)
+    assert max(map(len, buckets.values())) <= 200
+    keys = defaultdict(set)
+    for key, members in buckets.items():
+        for b in members:
+            keys[b].add(key)
+    near = [(a, int(b)) for a in bits for b in values[np.bitwise_count(values ^ np.uint64(a)) <= 4]]
+    assert len(near) >= 6000 and all(keys[a] & keys[b] for a, b in near)
+
+
 def test_preferences_share_one_prompt(spark):
     """The turns are made up for this test."""
     turns = "conv_id long, turn long, role string, text string"

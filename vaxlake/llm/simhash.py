@@ -3,7 +3,8 @@
 Equal fingerprints are one class from the start. Classes that can lie within
 the maximum distance share all bits of some blocks (with ``d`` differing bits
 and ``d + 2`` blocks, at least two blocks agree), so they meet in a bucket of
-those bits. There each fingerprint has its distances to many reference
+those bits. A bucket too large for one task is split again by more of the
+bits. In a bucket each fingerprint has its distances to many reference
 fingerprints at hand: two fingerprints whose distances to any reference
 differ by more than the maximum cannot be near, and only the pairs left are
 compared bit by bit.
@@ -12,9 +13,11 @@ compared bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,8 @@ HASH_SEED = 42
 REFERENCES = 16
 # Buckets up to this size compare all their pairs at once; larger ones grow groups outwards instead.
 SMALL_BUCKET = 16
+# Buckets above this size are split, since one task may have to compare nearly all pairs of a bucket.
+LARGEST_BUCKET = 16_384
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -62,11 +67,49 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, bits long")
 
 
+def signed(mask: int) -> int:
+    return (mask ^ (1 << 63)) - (1 << 63)
+
+
 def block_masks(max_distance: int) -> list[int]:
     """Masks of every two of ``max_distance + 2`` blocks of the 64 bits, as signed numbers."""
     edges = np.linspace(0, 64, max_distance + 3).round().astype(int).tolist()
     blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    return [(m ^ (1 << 63)) - (1 << 63) for m in (x | y for x, y in combinations(blocks, 2))]
+    return [signed(x | y) for x, y in combinations(blocks, 2)]
+
+
+def free_blocks(fixed: int, max_distance: int) -> list[int]:
+    """Masks of ``max_distance + 1`` blocks of the bits outside ``fixed``; near fingerprints agree in one at least."""
+    free = [bit for bit in range(64) if not fixed >> bit & 1]
+    return [signed(sum(1 << int(bit) for bit in block)) for block in np.array_split(free, max_distance + 1)]
+
+
+def fingerprint_buckets(classes: DataFrame, max_distance: int = MAX_DISTANCE, largest: int = LARGEST_BUCKET) -> DataFrame:
+    """``key`` and ``bits``: buckets of at most ``largest`` distinct fingerprints in which all near ones meet.
+
+    Fingerprints of a bucket agree in its ``fixed`` bits. Each split fixes
+    more of them, so it ends: few free bits leave few distinct fingerprints.
+    """
+    @F.pandas_udf("array<long>")
+    def blocks_of(fixed: pd.Series) -> pd.Series:
+        return fixed.map({mask: free_blocks(mask, max_distance) for mask in fixed.unique().tolist()})
+
+    masks = F.array(*[F.lit(mask) for mask in block_masks(max_distance)])
+    rows = (classes.select("bits", F.explode(masks).alias("fixed"))
+            .withColumn("key", F.xxhash64("fixed", F.col("bits").bitwiseAND(F.col("fixed")))))
+    done = []
+    while True:
+        # With no more free bits than the distance, all members are near each other and cost one comparison each.
+        large = checkpointed(rows.groupBy("key", "fixed").count().where(
+            (F.col("count") > largest) & (F.bit_count("fixed") < 64 - max_distance)).select("key"))
+        if large.isEmpty():
+            break
+        done.append(rows.join(F.broadcast(large), "key", "left_anti").select("key", "bits"))
+        rows = checkpointed(rows.join(F.broadcast(large), "key", "left_semi")
+                            .select("key", "bits", "fixed", F.explode(blocks_of("fixed")).alias("block"))
+                            .select(F.xxhash64("key", "block", F.col("bits").bitwiseAND(F.col("block"))).alias("key"),
+                                    "bits", F.col("fixed").bitwiseOR(F.col("block")).alias("fixed")))
+    return reduce(DataFrame.union, done, rows.select("key", "bits"))
 
 
 def grown_links(bits: np.ndarray, table: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +161,6 @@ def near_links(keys: np.ndarray, bits: np.ndarray, most: int) -> pa.RecordBatch:
 
 def fingerprint_links(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints (column ``bits``) within ``max_distance`` bits."""
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(mask)))
-                     for i, mask in enumerate(block_masks(max_distance))])
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
@@ -138,7 +178,7 @@ def fingerprint_links(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> D
             yield near_links(np.concatenate([k for k, _ in held]),
                              np.concatenate([b for _, b in held]).view(np.uint64), max_distance)
 
-    return (classes.select(F.explode(keys).alias("key"), "bits").repartition("key")
+    return (fingerprint_buckets(classes, max_distance).repartition("key")
             .sortWithinPartitions("key").mapInArrow(link, "a long, b long"))
 
 
