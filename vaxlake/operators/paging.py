@@ -52,15 +52,15 @@ def keyset_page(pairs: DataFrame, index_ms: int, hit_id: str, size: int = 100) -
     return first_page(after_cursor(pairs, index_ms, hit_id), size)
 
 
-def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """0-based rank of each pair in search order, within each group of ``by``.
+def ranked(pairs: DataFrame, by: list[str] | None = None, order: tuple[str, ...] = (INDEX_MS, HIT_ID)) -> DataFrame:
+    """0-based rank of each row in the given order (search order), within each group of ``by`` (never NULL).
 
     A distributed rank, so that one busy day slice is spread over many
     tasks instead of one window partition:
 
-    1. range-partition on (group, index_ms, hit_id) and sort within each
-       partition; partition i then holds keys below those of partition i+1,
-       and ``monotonically_increasing_id`` numbers rows in that order;
+    1. range-partition on (group, order) and sort within each partition;
+       partition i then holds keys below those of partition i+1, and
+       ``monotonically_increasing_id`` numbers rows in that order;
     2. count rows per (partition, group): a table of at most
        partitions + groups rows;
     3. a group's offset in a partition is the count of its rows in earlier
@@ -77,7 +77,7 @@ def ranked(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = by or []
     spark = pairs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) for c in by] + [F.col(INDEX_MS), F.col(HIT_ID)]
+    order = [F.col(c) for c in (*by, *order)]
     checkpoint_dir(spark)
     numbered = (pairs.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
