@@ -52,9 +52,12 @@ def keyset_page(pairs: DataFrame, index_ms: int, hit_id: str, size: int = 100) -
     return first_page(after_cursor(pairs, index_ms, hit_id), size)
 
 
-def ranked(pairs: DataFrame, by: list[str] | None = None, order: tuple[str, ...] = (INDEX_MS, HIT_ID)) -> DataFrame:
+def ranked(pairs: DataFrame, by: list[str] | None = None, order: tuple[str, ...] = (INDEX_MS, HIT_ID),
+           size: str | None = None) -> DataFrame:
     """0-based rank of each row in the given order (search order), within each group of ``by`` (never NULL).
 
+    With ``size``, a column of that name holds how many rows the group has.
+
     A distributed rank, so that one busy day slice is spread over many
     tasks instead of one window partition:
 
@@ -86,7 +89,8 @@ def ranked(pairs: DataFrame, by: list[str] | None = None, order: tuple[str, ...]
     counts = numbered.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *by, "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                            *([F.sum("_n").over(Window.partitionBy(*by)).alias(size)] if size else []))
     joined = numbered.join(offsets, ["_part", *by])
     rank = F.col("_offset") + F.col("_row") - F.col("_first")
     return joined.withColumn("rank", rank).drop("_part", "_row", "_first", "_offset")
