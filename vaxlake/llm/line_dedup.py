@@ -8,7 +8,7 @@ boilerplate line only its first occurrence in the corpus stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.llm.shared import checkpointed, documents
@@ -43,6 +43,16 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
                         .where(F.coalesce("exact_sites", "sites") >= min_sites).select("line_hash", "first"))
 
 
+def without_lines(text: Column, cut: Column) -> Column:
+    """The text without the lines at the positions in ``cut``, in time proportional to its lines."""
+    def joined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # As the variable of a function, the lines are split once, not once for each line kept.
+    return F.get(F.transform(F.array(F.split(text, "\n")), joined), 0)
+
+
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with repeated boilerplate lines cut out of ``text``, and ``lines_removed`` added.
 
@@ -55,9 +65,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     places = document_lines(docs).join(boilerplate_lines(docs, min_sites), "line_hash")
     removed = (places.where(~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
                .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_cut")))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_cut", i))
     joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    return (joined.withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    return (joined.withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_cut"))))
             .withColumn("lines_removed", F.coalesce(F.size("_cut"), F.lit(0))).drop("_doc", "_cut"))
 
 
