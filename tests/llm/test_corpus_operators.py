@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -66,9 +67,19 @@ def test_boilerplate_stays_once(documents):
     assert all(got[100 + i]["text"] == f"shared by few\n{i}" for i in range(40))
 
 
+def test_very_long_texts_lose_their_boilerplate_in_linear_time(documents):
+    shared = [f"shared line {i}" for i in range(100_000)]
+    rows = [(i, "\n".join([f"own {i}", *shared, "", "end"]), "en", f"s{i}") for i in range(12)]
+    started = time.monotonic()
+    got = {r["doc_id"]: r for r in line_dedup.without_boilerplate(documents(rows)).collect()}
+    assert got[0]["text"] == rows[0][1] and all(got[i]["text"] == f"own {i}\n" for i in range(1, 12))
+    assert time.monotonic() - started < 60
+
+
 def test_packing_returns_every_token_once(documents):
     texts = sentences(2, 120, high=900) + ["a  b", " x", "don't  stop", "日本 語", ""]
     texts += ["<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>\n", "word <|endoftext|>" * 1500, "<|endoftext|"]
+    texts += ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "<|endoftext|>" + " \t" * 300_000]
     rows = packing.pack_documents(documents([(i, t, "en", "s") for i, t in enumerate(texts)]),
                                   packing.default_vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -205,6 +216,24 @@ def test_preferences_share_one_prompt(spark):
     assert (two["prompt_turns"], two["chosen"], two["rejected"], two["chosen_spans"]) == (1, "", "", [])
 
 
+def test_long_conversations_and_missing_sides(spark):
+    """The turns are made up for this test."""
+    turns = "conv_id long, turn long, role string, text string"
+    n = 10_000
+    long = [(1, i, "assistant" if i % 2 else "user", f"turn é{i}") for i in range(n)]
+    chosen = spark.createDataFrame(long + [(2, 0, "user", "only here"), (None, 0, "user", "no id")], turns)
+    rejected = spark.createDataFrame([(c, i, r, t + "!" if i == 3 else t) for c, i, r, t in long], turns)
+    clashing = chosen.selectExpr("*", "1 as prompt", "2 as before", "'x' as chosen")
+    started = time.monotonic()
+    row, = preferences.preference_examples(clashing, rejected).collect()
+    assert time.monotonic() - started < 60
+    assert row["prompt_turns"] == 3 and row["prompt"].count("<|end|>") == 3
+    for side, mark in (("chosen", ""), ("rejected", "!")):
+        answers = [row[side][s["start"]:s["end"]] for s in row[f"{side}_spans"]]
+        assert answers == [f"turn é{i}{mark if i == 3 else ''}<|end|>" for i in range(3, n, 2)]
+    assert preferences.preference_examples(chosen.limit(0), rejected).collect() == []
+
+
 def test_language_model_scores(documents):
     """Every word is followed by its own second word, which only the word-pair estimate can use."""
     texts = [" ".join(f"{w} {w[::-1]}x" for w in t.split()) for t in sentences(9, 200)]

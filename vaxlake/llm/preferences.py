@@ -8,17 +8,32 @@ Only those spans count towards the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_OPEN, TURN_BODY, TURN_CLOSE = "<|", "|>\n", "<|end|>\n"
 ANSWERING_ROLE = "assistant"
 
 
+def heading(role: Column) -> Column:
+    return F.concat(F.lit(TURN_OPEN), role, F.lit(TURN_BODY))
+
+
 def conversations(turns: DataFrame, out: str) -> DataFrame:
-    """One row per conversation with its turns in order; rows repeated with one turn number and content count once."""
-    turn = F.struct("turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias(out))
+    """One row per conversation with its turns in order; rows repeated with one turn number and content count once.
+
+    Each turn knows the code points rendered before it, which a running sum
+    gives in one pass, however long the conversation.
+    """
+    turn = ["turn", "role", "text"]
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    in_order = Window.partitionBy("conv_id").orderBy(*turn)
+    repeated = F.coalesce(F.struct(*turn).eqNullSafe(F.lag(F.struct(*turn)).over(in_order)), F.lit(False))
+    length = F.char_length(heading(F.col("role"))) + F.char_length("text") + len(TURN_CLOSE)
+    distinct = rows.withColumn("repeated", repeated).withColumn("length", F.when(F.col("repeated"), 0).otherwise(length))
+    before = F.coalesce(F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (distinct.withColumn("before", before).where(~F.col("repeated"))
+            .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct(*turn, "before"))).alias(out)))
 
 
 def common_turns(chosen: Column, rejected: Column) -> Column:
@@ -28,26 +43,23 @@ def common_turns(chosen: Column, rejected: Column) -> Column:
     return F.when(first_difference > 0, first_difference - 1).otherwise(F.size(same)).cast("int")
 
 
-def heading(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_OPEN), turn["role"], F.lit(TURN_BODY))
-
-
 def rendered(turns: Column) -> Column:
-    return F.array_join(F.transform(turns, lambda t: F.concat(heading(t), t["text"], F.lit(TURN_CLOSE))), "")
+    return F.array_join(F.transform(turns, lambda t: F.concat(heading(t["role"]), t["text"], F.lit(TURN_CLOSE))), "")
 
 
 def answer_spans(turns: Column) -> Column:
     """Start and end, in code points of the rendered turns, of each answer and the mark that closes it."""
-    lengths = F.transform(turns, lambda t: F.char_length(heading(t)) + F.char_length(t["text"]) + len(TURN_CLOSE))
+    def span(turn: Column, origin: Column) -> Column:
+        start = turn["before"] - origin + F.char_length(heading(turn["role"]))
+        return F.struct(start.cast("int").alias("start"),
+                        (start + F.char_length(turn["text"]) + len(TURN_CLOSE.rstrip())).cast("int").alias("end"))
 
-    def span(turn: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, n: a + n)
-        start = before + F.char_length(heading(turn))
-        return F.struct(turn["role"].alias("role"), start.alias("start"),
-                        (start + F.char_length(turn["text"]) + len(TURN_CLOSE.rstrip())).alias("end"))
+    def spans(turns: Column) -> Column:
+        answers = F.filter(turns, lambda t: t["role"] == ANSWERING_ROLE)
+        # The origin is bound once, as the variable of a function.
+        return F.flatten(F.transform(F.array(F.get(turns, 0)["before"]), lambda origin: F.transform(answers, lambda t: span(t, origin))))
 
-    answers = F.filter(F.transform(turns, span), lambda s: s["role"] == ANSWERING_ROLE)
-    return F.transform(answers, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    return F.get(F.transform(F.array(turns), spans), 0)
 
 
 def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
