@@ -16,7 +16,7 @@ if ROOT not in sys.path:
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["dose_hits", "bronze_pages", "search_responses", "ingest_runs", "events"]
+TABLES = ["dose_hits", "bronze_pages", "search_responses", "busy_day_responses", "ingest_runs", "events"]
 
 
 @pytest.fixture(scope="session")

@@ -75,13 +75,15 @@ def test_a_range_without_hits_is_empty(spark, tmp_path):
 def test_text_after_a_json_value_makes_it_unreadable(spark):
     """The bodies and elements are made up for this test."""
     page = '{"hits": {"hits": [{"_id": "a"}]}}'
-    bodies = spark.createDataFrame([(page,), (page + " junk",), (page + "," + page,), (page[:-1],)], "body string")
+    bodies = spark.createDataFrame([(page,), (page + " junk",), (page + "," + page,), (page[:-1],),
+                                    (page + "] junk",), (page + "} junk",), (page.replace('"', "'"),)], "body string")
     good = classify_responses(bodies.withColumn("http_status", F.lit(200))).select("good").collect()
-    assert [r[0] for r in good] == [True, False, False, False]
-    lists = spark.createDataFrame([(['{"_id": "a"}', '{"_id": "b"} x', '[{"_id": "c"}, {"_id": "d"}]', '[{"_id": "e"}] x'],)],
+    assert [r[0] for r in good] == [True] + [False] * 6
+    lists = spark.createDataFrame([(['{"_id": "a"}', '{"_id": "b"} x', '[{"_id": "c"}, {"_id": "d"}]', '[{"_id": "e"}] x',
+                                     '{"_id": "f"}] x', '[{"_id": "g"}]] x'],)],
                                   "id array<string>")
     ids = [r[0] for r in p.unwrap_envelopes(lists).select("hit._id").collect()]
-    assert sorted(i for i in ids if i) == ["a", "c", "d"] and ids.count(None) == 2
+    assert sorted(i for i in ids if i) == ["a", "c", "d"] and ids.count(None) == 4
 
 
 def test_a_trailing_line_break_is_not_a_number_or_time(spark):

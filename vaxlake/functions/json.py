@@ -11,14 +11,37 @@ from vaxlake.schema import HIT_SCHEMA, RESPONSE_RAW_HITS_SCHEMA
 _TEXT_ARRAY = T.ArrayType(T.StringType())
 
 
+# JSON as the standard has it: no single quotes, no NaN.
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_whole_json(text: Column) -> Column:
+    """True if text holds exactly one JSON value and nothing after it.
+
+    ``from_json`` stops after the first value. Text that closes a wrapping
+    object early can't close a wrapping array as well, so it must fit both.
+    """
+    in_array = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), _TEXT_ARRAY, _STANDARD)) == 1
+    return F.coalesce(in_array & _fits_object(text), F.lit(False))
+
+
+def _fits_object(text: Column) -> Column:
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))
+    return F.coalesce(F.from_json(wrapped, "end int", _STANDARD)["end"] == 1, F.lit(False))
+
+
 def whole_json(text: Column, kind: T.DataType) -> Column:
-    """Parse text that holds exactly one JSON value; NULL if anything follows it.
+    """Parse text that holds exactly one JSON value; NULL if anything follows it."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), _STANDARD)
+    return F.when((F.size(parsed) == 1) & _fits_object(text), F.get(parsed, 0))
+
+
+def canonical_json(text: Column) -> Column:
+    """One text for all writings of a JSON value: keys in order, no white space; NULL if it does not parse.
 
-    ``from_json`` stops after the first value, so the text is parsed as the
-    only element of an array.
+    An object that repeats a key has no single value and gives NULL.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind))
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return F.when(is_whole_json(text), F.to_json(F.try_parse_json(text)))
 
 
 def response_raw_hits(body: Column | str) -> Column:

@@ -243,7 +243,7 @@ def latest_versions(silver: DataFrame) -> DataFrame:
     latest data-lake import, then smallest status with NULL last.
     """
     def desc_key(c):  # NULL lowest: the flag puts NULL after every value in a min
-        return [F.col(c).isNull().alias(f"{c}_null"), (-F.col(c)).alias(f"{c}_neg")]
+        return [F.col(c).isNull().alias(f"{c}_null"), (-F.col(c).cast("long")).alias(f"{c}_neg")]
 
     def desc_time(c):
         return [F.col(c).isNull().alias(f"{c}_null"), (-F.unix_micros(c)).alias(f"{c}_neg")]
