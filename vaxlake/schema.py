@@ -172,5 +172,6 @@ TABLE_SCHEMAS = {
     "dose_hits": DOSE_HITS_SCHEMA,
     "bronze_pages": BRONZE_PAGES_SCHEMA,
     "search_responses": SEARCH_RESPONSES_SCHEMA,
+    "busy_day_responses": SEARCH_RESPONSES_SCHEMA,
     "ingest_runs": INGEST_RUNS_SCHEMA,
 }
