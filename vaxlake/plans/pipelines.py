@@ -12,8 +12,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vaxlake.functions.casts import to_timestamp_utc
+from vaxlake.functions.casts import to_int, to_timestamp_utc
 from vaxlake.functions.dates import date_literal, utc_day
 from vaxlake.functions.json import to_json_keep_nulls
 from vaxlake.operators.filters import INGEST_END, INGEST_START
@@ -25,7 +26,7 @@ from vaxlake.plans.common import hits_table
 from vaxlake.plans.dashboard import dose_totals
 from vaxlake.plans.ingest import ingest_report, response_hits, resume_points
 from vaxlake.schema import RECORD_FIELDS, SILVER_COLUMNS, silver_name
-from vaxlake.session import new_work_dir
+from vaxlake.session import checkpoint_dir, new_work_dir
 from vaxlake.sources.bronze import read_envelopes, write_hit_pages
 from vaxlake.sources.search import paged_search_scan
 from vaxlake.sources.silver import read_silver, register_table, write_silver
@@ -36,6 +37,8 @@ SILVER_BY_DAY_TABLE = "vaccinations_silver_by_day"
 BRONZE_PAGE_SIZE = 500
 APP_DAY = "app_day"
 EMPTY_DAY = "no-hits"
+HIT_KEY = ["slice_day", "hit_id"]
+_VERSION_SCHEMA = T.StructType([T.StructField("_source", T.StructType([T.StructField("@version", T.StringType())]))])
 
 
 # Hits to silver ---------------------------------------------------------------
@@ -160,12 +163,9 @@ def pack_hit_pages(hits: DataFrame, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
     slice_day, page, hits (array of JSON texts in order). A page is bounded
     by ``size``, so collecting it is bounded too.
     """
-    text_key = F.xxhash64("hit").alias("text_key")  # tells versions of one hit apart
-    keys = ["slice_day", "hit_id", "text_key"]
-    places = (ranked(hits.select("slice_day", "index_ms", "hit_id", text_key), ["slice_day"])
-              .withColumn("page", (F.col("rank") / size).cast("int")).select(*keys, "page", "rank"))
-    pages = hits.select("slice_day", "hit_id", text_key, "hit").join(places, keys).groupBy("slice_day", "page").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "hit"))).alias("items"))
+    placed = (ranked(hits.select("slice_day", "index_ms", "hit_id", "hit"), ["slice_day"])
+              .withColumn("page", (F.col("rank") / size).cast("int")))
+    pages = placed.groupBy("slice_day", "page").agg(F.sort_array(F.collect_list(F.struct("rank", "hit"))).alias("items"))
     return pages.select("slice_day", "page", F.transform("items", lambda x: x["hit"]).alias("hits"))
 
 
@@ -233,23 +233,63 @@ def backfill(responses: DataFrame, bronze_path: str, start=INGEST_START, end=ING
     return store_hits(hits, bronze_path, size)
 
 
-def store_hits(hits: DataFrame, bronze_path: str, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
-    """Add each distinct (slice_day, hit_id) that bronze lacks as new pages; read all hits back.
+def newest_hits(hits: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``: of several texts of a hit, that of the highest version, then of the latest index time."""
+    version = to_int(F.from_json("hit", _VERSION_SCHEMA)["_source"]["@version"])
+    others = [c for c in ("index_ms",) if c not in key]
+    newest = hits.where(F.col("hit_id").isNotNull()).groupBy(*key).agg(
+        F.max(F.struct(version.alias("version"), F.col("index_ms").alias("time"), "hit")).alias("newest"))
+    return newest.select(*key, *[F.col("newest.time").alias(c) for c in others], F.col("newest.hit").alias("hit"), "newest")
 
-    Input columns: slice_day, hit_id, index_ms, hit (JSON text). A hit that
-    several runs or retries received is one row. Pages already stored stay as
-    they are, so a day can be stored in parts, and storing it again adds
-    nothing.
+
+def store_hits(hits: DataFrame, bronze_path: str, size: int = BRONZE_PAGE_SIZE, key: list[str] = HIT_KEY) -> DataFrame:
+    """Bring bronze up to date with ``hits``; read all hits back.
+
+    Input columns: slice_day, hit_id, index_ms, hit (JSON text). Every ``key``
+    is stored once, with its newest text: a hit that bronze lacks is added as
+    part of a new page, and a day with hits that have changed is written anew.
+    Other files stay as they are, so a day can be stored in parts, and storing
+    hits again changes nothing. Only the days that ``hits`` touch are read;
+    their list is bounded by the calendar.
     """
     spark = hits.sparkSession
-    distinct = hits.where(F.col("hit_id").isNotNull()).groupBy("slice_day", "hit_id").agg(
-        F.min("index_ms").alias("index_ms"), F.min("hit").alias("hit"))
-    stored = bronze_records(spark, bronze_path).select("slice_day", "hit_id")
-    new = distinct.join(stored, ["slice_day", "hit_id"], "left_anti")
-    write_hit_pages(pack_hit_pages(new, size), bronze_path, mode="append")
+    checkpoint_dir(spark)
+    received = newest_hits(hits, key).checkpoint()
+    days = [r[0] for r in received.select("slice_day").distinct().collect()]
+    stored = stored_hits(spark, bronze_path, days).withColumnRenamed("sort_value", "index_ms")
+    known = newest_hits(stored, key).select(*key, F.col("newest").alias("known"))
+    new = received.join(known, key, "left").where(F.col("known").isNull() | (F.col("newest") > F.col("known"))).checkpoint()
+    changed = new.where(F.col("known").isNotNull())
+    rewritten = [r[0] for r in changed.select("slice_day").distinct().collect()]
+    columns = ["slice_day", "hit_id", "index_ms", "hit"]
+    in_rewritten = F.col("slice_day").isin(rewritten)
+    if rewritten:
+        kept = stored.where(in_rewritten).join(changed.select(*key), key, "left_anti")
+        write_hit_pages(pack_hit_pages(kept.select(*columns).union(new.where(in_rewritten).select(*columns)), size), bronze_path)
+    write_hit_pages(pack_hit_pages(new.where(~in_rewritten).select(*columns), size), bronze_path, mode="append")
     return stored_hits(spark, bronze_path)
 
 
+def resume_days(source: DataFrame, cursors: DataFrame, bronze_path: str, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
+    """Continue stopped days from their cursors and add what bronze lacks.
+
+    ``source`` has the columns of ``store_hits``; ``cursors`` has one row per
+    day to continue, with the ``cursor`` (index time in milliseconds) of its
+    last stored hit, or NULL to start over. Hits that share the cursor's time
+    are read again and those already stored are left as they are. Returns all
+    hits in bronze: slice_day, index_ms, hit_id, and whether this call added them.
+    """
+    spark = source.sparkSession
+    key = ["slice_day", "index_ms", "hit_id"]
+    checkpoint_dir(spark)
+    stored_key = ["slice_day", F.col("sort_value").alias("index_ms"), "hit_id"]
+    before = stored_hits(spark, bronze_path).select(*stored_key).withColumn("resumed", F.lit(False)).checkpoint()
+    rest = source.join(cursors, "slice_day").where(F.col("cursor").isNull() | (F.col("index_ms") >= F.col("cursor")))
+    missing = rest.join(before, key, "left_anti").select("slice_day", "hit_id", "index_ms", "hit")
+    after = store_hits(missing, bronze_path, size, key).select(*stored_key)
+    return after.join(before, key, "left").select(*key, F.coalesce("resumed", F.lit(True)).alias("resumed"))
+
+
 def backfill_from_search(spark: SparkSession, url: str, bronze_path: str, start=INGEST_START,
                          end=INGEST_END, size: int = BRONZE_PAGE_SIZE, **options) -> DataFrame:
     """Backfill a date range from the live search service into bronze."""
@@ -270,9 +310,9 @@ def resume_from_search(spark: SparkSession, url: str, runs: DataFrame, bronze_pa
                                 resume=json.dumps({day.isoformat(): cursor for day, cursor in points}), **options)
 
 
-def stored_hits(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The hits in bronze as (slice_day, hit_id, document_id, sort_value, hit JSON)."""
-    hits = unwrap_envelopes(read_envelopes(spark, bronze_path), keep=["slice_day"])
+def stored_hits(spark: SparkSession, bronze_path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The hits in bronze, or in some of its days, as (slice_day, hit_id, document_id, sort_value, hit JSON)."""
+    hits = unwrap_envelopes(read_envelopes(spark, bronze_path, days), keep=["slice_day"])
     hits = hits.where(F.col("hit").isNotNull())
     return hits.select("slice_day", F.col("hit._id").alias("hit_id"),
                        F.col("hit._source.document_id").alias("document_id"),

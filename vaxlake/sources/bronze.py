@@ -8,6 +8,8 @@ pass runs over bronze.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +42,18 @@ def write_hit_pages(pages: DataFrame, path: str, mode: str = "overwrite") -> Non
     write_envelope_lines(pages.select("slice_day", envelope_line(F.col("hits")).alias("line")), path, mode=mode)
 
 
-def read_envelopes(spark: SparkSession, path: str, days: str = "*") -> DataFrame:
+def read_envelopes(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
     """Read envelope files with their day: columns ``id array<string>, slice_day date``.
 
-    ``days`` is a glob over the day folders; ``basePath`` keeps the ``date``
-    partition column when only some folders are read. Without any day folder
-    the result is empty.
+    With ``days``, only their folders are listed and read; ``basePath`` keeps
+    the ``date`` partition column then. Without any day folder the result is empty.
     """
     configure(spark)
-    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{DAY_FOLDER}={days}")
+    wanted = "*" if days is None else "{" + ",".join(day.isoformat() for day in days) + "}"
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{DAY_FOLDER}={wanted}")
     if not folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders):
         return spark.createDataFrame([], "id array<string>, slice_day date")
     df = (spark.read.schema(ENVELOPE_SCHEMA)
           .option("basePath", path)
-          .json(f"{path.rstrip('/')}/{DAY_FOLDER}={days}"))
+          .json(folders.toString()))
     return df.select("id", F.col(DAY_FOLDER).cast("date").alias("slice_day"))
