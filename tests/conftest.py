@@ -36,6 +36,30 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+# Short names of the silver columns that made-up rows set most.
+SHORT = {"doc": "document_id", "patient": "paciente_id", "at": "vacina_dataAplicacao",
+         "label": "vacina_descricao_dose", "home": "paciente_endereco_uf", "facility": "estabelecimento_valor",
+         "facility_uf": "estabelecimento_uf", "indexed": "index_timestamp", "imported": "data_importacao_datalake"}
+
+
+@pytest.fixture
+def silver(spark):
+    """Builds silver rows from the fields given; all others are NULL."""
+    from pyspark.sql import Row
+
+    from vaxlake.schema import SILVER_SCHEMA
+
+    def build(*rows: dict):
+        empty = {f.name: None for f in SILVER_SCHEMA.fields}
+        return spark.createDataFrame(
+            [Row(**(empty | {SHORT.get(k, k): v for k, v in r.items()})) for r in rows], SILVER_SCHEMA)
+    return build
+
+
+def found(df, *columns):
+    return {tuple(r) for r in (df.select(*columns) if columns else df).collect()}
+
+
 def duck_views(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

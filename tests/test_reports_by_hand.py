@@ -2,29 +2,10 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import Row
-
+from tests.conftest import found
 from vaxlake.plans import analytics as a
-from vaxlake.schema import SILVER_SCHEMA
 
 T = dt.datetime
-SHORT = {"doc": "document_id", "patient": "paciente_id", "at": "vacina_dataAplicacao",
-         "label": "vacina_descricao_dose", "home": "paciente_endereco_uf", "facility": "estabelecimento_valor",
-         "facility_uf": "estabelecimento_uf", "indexed": "index_timestamp", "imported": "data_importacao_datalake"}
-
-
-@pytest.fixture
-def silver(spark):
-    def build(*rows: dict):
-        empty = {f.name: None for f in SILVER_SCHEMA.fields}
-        return spark.createDataFrame(
-            [Row(**(empty | {SHORT.get(k, k): v for k, v in r.items()})) for r in rows], SILVER_SCHEMA)
-    return build
-
-
-def found(df, *columns):
-    return {tuple(r) for r in (df.select(*columns) if columns else df).collect()}
 
 
 def test_latest_version_breaks_ties_in_order(silver):

@@ -14,7 +14,8 @@ import argparse
 import importlib
 import sys
 
-PLAN_MODULES = ["dashboard", "analytics", "ingest", "quality", "search_order", "pipelines", "events"]
+PLAN_MODULES = ["dashboard", "catalog_dashboards", "analytics", "changes", "ingest", "cursor_chains", "quality", "search_order",
+                "pipelines", "bronze_care", "events"]
 
 
 def discover_jobs() -> dict:

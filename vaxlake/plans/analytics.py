@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxlake.functions.dates import MICROS_PER_DAY, elapsed_days, timestamp_literal, utc_day
+from vaxlake.functions.dates import MICROS_PER_DAY, as_date, date_literal, elapsed_days, timestamp_literal, utc_day
 from vaxlake.functions.labels import FIRST, FOURTH, SECOND, THIRD, age_band, dose_category
 from vaxlake.operators.filters import (APPLIED_AT, HOME_STATE, INGEST_END, INGEST_START,
                                        date_range_condition, filter_day)
@@ -248,11 +248,11 @@ def latest_versions(silver: DataFrame) -> DataFrame:
     def desc_time(c):
         return [F.col(c).isNull().alias(f"{c}_null"), (-F.unix_micros(c)).alias(f"{c}_neg")]
 
+    row = ["version", "status", APPLIED_AT, PATIENT, "dt_deleted", DOSE_LABEL, "vacina_codigo"]
     key = F.struct(*desc_key("version"), *desc_time("index_timestamp"),
                    *desc_time("data_importacao_datalake"),
                    F.col("status").isNull().alias("status_null"), F.col("status").alias("status_key"),
-                   F.struct("version", "status", APPLIED_AT, PATIENT, "dt_deleted", DOSE_LABEL)
-                   .alias("row"))
+                   F.struct(*row).alias("row"))
     picked = silver.where(F.col(DOCUMENT).isNotNull()).groupBy(DOCUMENT).agg(F.min(key).alias("k"))
     return picked.select(DOCUMENT, "k.row.*")
 
@@ -275,6 +275,52 @@ def active_dose_totals(silver: DataFrame, start, end) -> DataFrame:
         F.count(F.lit(1)).alias("quantidade"))
 
 
+def vaccine_sequences(silver: DataFrame) -> DataFrame:
+    """People per sequence of vaccine codes received, in time order, such as '86>86>87'; an unknown code is '?'.
+
+    Counts each document at its current version, deleted ones left out. A
+    person's doses are gathered and sorted inside one aggregate: there are a
+    handful of them. ``mixed`` marks sequences with different known codes.
+    """
+    doses = latest_versions(silver).where(~is_deleted() & F.col(PATIENT).isNotNull() & F.col(APPLIED_AT).isNotNull())
+    people = doses.groupBy(PATIENT).agg(
+        F.sort_array(F.collect_list(F.struct(APPLIED_AT, DOCUMENT, "vacina_codigo"))).alias("doses"))
+    codes = F.transform("doses", lambda d: F.coalesce(d["vacina_codigo"].cast("string"), F.lit("?")))
+    known = F.array_distinct(F.filter("doses.vacina_codigo", lambda c: c.isNotNull()))
+    return people.select(F.array_join(codes, ">").alias("sequence"), F.size("doses").alias("doses"), (F.size(known) > 1).alias("mixed")).groupBy(
+        "sequence").agg(F.count(F.lit(1)).alias("patients"), F.first("doses").alias("doses"), F.first("mixed").alias("mixed"))
+
+
+def nowcast_recent_days(silver: DataFrame, start=INGEST_START, end=INGEST_END) -> DataFrame:
+    """Doses known per application day at the end of the range, and how many to expect once late records are in.
+
+    Each day's known doses are scaled by the growth that earlier days showed
+    from delay to delay (chain ladder). ``final`` is what arrived up to now.
+    The documents shrink to counts per day and delay first; all later steps
+    run on that triangle, whose size is set by the length of the range.
+    """
+    days = (as_date(end) - as_date(start)).days
+    documents = silver.where(F.col(DOCUMENT).isNotNull()).groupBy(DOCUMENT).agg(
+        F.min(APPLIED_AT).alias("applied"), F.min("index_timestamp").alias("arrived")).where(
+        F.col("applied").isNotNull() & F.col("arrived").isNotNull())
+    day = F.datediff(utc_day(F.col("applied")), date_literal(start))
+    delay = F.greatest(F.datediff(utc_day(F.col("arrived")), utc_day(F.col("applied"))), F.lit(0))
+    # Later delays count towards the final number only.
+    counted = documents.select(day.alias("day"), F.least(delay, F.lit(days)).alias("delay")).where(
+        F.col("day").between(0, days - 1)).groupBy("day", "delay").agg(F.count(F.lit(1)).alias("n"))
+    cells = silver.sparkSession.range(days).select(F.col("id").cast("int").alias("day"), F.explode(F.sequence(F.lit(0), F.lit(days))).alias("delay"))
+    up_to = Window.partitionBy("day").orderBy("delay")
+    triangle = cells.join(counted, ["day", "delay"], "left").select("day", "delay", F.coalesce(F.sum("n").over(up_to), F.lit(0)).alias("known"))
+    steps = triangle.withColumn("next", F.lead("known").over(up_to)).where(F.col("day") + F.col("delay") < days - 1)
+    growth = steps.groupBy("delay").agg(F.when(F.sum("known") > 0, F.sum("next") / F.sum("known")).otherwise(1.0).alias("factor"))
+    to_come = growth.select((days - 1 - F.col("delay")).alias("day"), F.product("factor").over(Window.orderBy(F.desc("delay"))).alias("to_come"))
+    per_day = triangle.groupBy("day").agg(F.max(F.when(F.col("delay") == days - 1 - F.col("day"), F.col("known"))).alias("known"),
+                                          F.max("known").alias("final"))
+    return per_day.join(to_come, "day", "left").select(
+        F.date_add(date_literal(start), F.col("day")).alias("day"), "known",
+        (F.col("known") * F.coalesce("to_come", F.lit(1.0))).alias("expected"), "final")
+
+
 def doses_per_week_by_manufacturer(rows: DataFrame) -> DataFrame:
     """Doses and distinct patients per manufacturer per UTC week (weeks start on Monday).
 
@@ -404,3 +450,11 @@ def doses_per_week_by_manufacturer_job(spark: SparkSession, base_dir: str) -> Da
 
 def booster_uptake_by_age_band_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return booster_uptake_by_age_band(silver_in_window(spark, base_dir))
+
+
+def vaccine_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vaccine_sequences(silver_table(spark, base_dir))
+
+
+def nowcast_recent_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nowcast_recent_days(silver_table(spark, base_dir))

@@ -155,3 +155,24 @@ BOOSTER_UPTAKE_BY_AGE_BAND_SQL = f"""with p as (
   from {W} where paciente_id is not null group by 1)
 select {_AGE_BAND_SQL} as age_band, count(*) as patients, cast(sum(booster) as bigint) as with_booster,
   sum(booster) / count(*) as booster_share from p group by 1"""
+
+VACCINE_SEQUENCES_SQL = f"""with p as (
+  select paciente_id, string_agg(coalesce(cast(vacina_codigo as varchar), '?'), '>' order by vacina_dataAplicacao, document_id) as sequence,
+    cast(count(*) as integer) as doses, count(distinct vacina_codigo) > 1 as mixed
+  from ({_LATEST_SQL}) where not (dt_deleted is not null or coalesce(status = 'entered-in-error', false))
+    and paciente_id is not null and vacina_dataAplicacao is not null group by 1)
+select sequence, count(*) as patients, min(doses) as doses, bool_or(mixed) as mixed from p group by 1"""
+
+NOWCAST_RECENT_DAYS_SQL = f"""with d as (
+  select datediff('day', date '2022-01-01', cast(min(vacina_dataAplicacao) as date)) as i,
+    greatest(datediff('day', cast(min(vacina_dataAplicacao) as date), cast(min(index_timestamp) as date)), 0) as delay
+  from {S} where document_id is not null group by document_id
+  having min(vacina_dataAplicacao) is not null and min(index_timestamp) is not null),
+days as (select range as i from range(90)),
+c as (select a.i, b.i as j, (select count(*) from d where d.i = a.i and delay <= b.i) as known from days a, days b),
+f as (select c.j, case when sum(c.known) = 0 then 1 else sum(n.known) / sum(c.known) end as factor
+  from c join c n on n.i = c.i and n.j = c.j + 1 where c.i + c.j <= 88 group by 1)
+select cast(date '2022-01-01' + cast(c.i as integer) as date) as day, known,
+  known * coalesce((select product(factor) from f where f.j >= 89 - c.i), 1) as expected,
+  (select count(*) from d where d.i = c.i) as final
+from c where c.j = 89 - c.i"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from vaxlake.plans.silver_sql import SILVER_WINDOW_SQL
+
 # Only valid JSON reaches the json functions, which raise on malformed text.
 _VALID_SQL = "select *, case when json_valid(body) then body end as vbody from search_responses"
 
@@ -77,3 +79,14 @@ e as (select *, last_value(cursor ignore nulls) over (partition by run_id order
         rows between unbounded preceding and 1 preceding) as expected from c)
 select run_id, request_no, expected, search_after as sent from e
 where search_after is distinct from expected"""
+
+INCOMPLETE_DAY_SLICES_SQL = f"""with c as (
+  select cast(vacina_dataAplicacao as date) as slice_day, count(*) as doses from ({SILVER_WINDOW_SQL}) group by 1),
+l as (select slice_day, outcome from (select *, row_number() over (partition by slice_day
+        order by started_at desc, run_id desc) as rn from ingest_runs) where rn = 1),
+d as (select s.slice_day, dayname(s.slice_day) as weekday, coalesce(doses, 0) as doses, outcome as last_outcome
+  from ({SPINE_SQL}) s left join c using (slice_day) left join l using (slice_day)),
+u as (select *, median(doses) over (partition by weekday) as usual_doses from d),
+q as (select *, case when usual_doses > 0 then doses / usual_doses end as share_of_usual from u)
+select slice_day, weekday, doses, usual_doses, share_of_usual, last_outcome,
+  cast(row_number() over (order by share_of_usual asc nulls last, slice_day) as integer) as priority from q"""

@@ -37,6 +37,15 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[f"`{c}`" for c in SILVER_COLUMNS])
 
 
+def is_stored(spark: SparkSession, name: str) -> bool:
+    """True if the catalog has a table of that name and a finished write lies at its location."""
+    if not spark.catalog.tableExists(name):
+        return False
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    done = spark._jvm.org.apache.hadoop.fs.Path(location, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
     """Name a Parquet folder as an external catalog table and return ``spark.table(name)``.
 
