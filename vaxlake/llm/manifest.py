@@ -89,9 +89,7 @@ def with_siblings(nodes: DataFrame, levels: list[DataFrame], above: DataFrame, f
 
 def placed(rows: DataFrame, order: tuple[str, ...], item: list[str]) -> DataFrame:
     """Nodes of the lowest level: each row's place in its tree."""
-    ranks = ranked(rows, ["tree"], order)
-    sizes = ranks.groupBy("tree").agg(F.count(F.lit(1)).alias("nodes"))
-    return ranks.join(sizes, "tree").select("tree", F.col("rank").alias("place"), "nodes", F.struct(*item).alias("item"))
+    return ranked(rows, ["tree"], order, size="nodes").select("tree", F.col("rank").alias("place"), "nodes", F.struct(*item).alias("item"))
 
 
 def merkle_proofs(leaves: DataFrame, order: tuple[str, ...], fanout: int = FANOUT) -> DataFrame:
