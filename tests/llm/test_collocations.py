@@ -76,14 +76,15 @@ def test_containers_burst_and_subtrees_spill_without_losing_a_window():
         words = [[1, *(rng.randint(1, 4) for _ in range(4))] if rng.random() < 0.5 else [rng.randint(1, 50), 2, 0, 0, 0] for _ in range(40)]
         windows = [b"".join(w.to_bytes(8, "big") for w in window) for window in words]
         seen.update(windows)
-        trie.add(windows)
+        for first in {w[:8] for w in windows}:
+            trie.add(first, [w for w in windows if w[:8] == first])
         assert trie.size == sum(map(len, trie.containers.values()))
         if trie.size > 100:
             run = trie.spill(0.5)
-            assert run == sorted(run)
-            merged.update(dict(run))
+            assert run[0] == sorted(run[0])
+            merged.update(dict(zip(*run)))
     assert trie.burst or trie.size < 100
-    merged.update(dict(trie.spill()))
+    merged.update(dict(zip(*trie.spill())))
     assert merged == seen and not trie.size and not trie.containers
 
 

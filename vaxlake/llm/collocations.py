@@ -14,8 +14,8 @@ phrase, since no phrase is more frequent than its rarest word.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ MIN_COUNT = 100
 KEPT_PER_LANGUAGE = 2_000
 NO_LANGUAGE = "und"
 
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 1_000_000
 # A phrase ends at these characters; '.' then stands for all of them, as it can't be part of a word.
 BREAK = b"."
 TEXT_TABLE = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
@@ -39,11 +39,11 @@ TEXT_TABLE = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
 WORD_BYTES = 8
 WINDOW_BYTES = WORD_BYTES * LONGEST
 # Windows in one hash container, in the trie of a task, and in one merged range.
-CONTAINER_WINDOWS = 4_096
+CONTAINER_WINDOWS = 16_384
 TRIE_WINDOWS = 1_000_000
 RANGE_WINDOWS = 2_000_000
 # Words whose windows are built at once.
-SLICE_WORDS = 100_000
+SLICE_WORDS = 1_000_000
 # Every so many windows of a run, one is a candidate for the splitters.
 MARK_EVERY = 1_024
 MARKS_PER_RANGE = 50
@@ -54,22 +54,33 @@ PIECE = "part int, windows binary, counts binary"
 PHRASE = "ids array<long>, count long"
 
 
+class Numbers(dict):
+    """Numbers of one language's words, given as they are first asked for; all languages of a block share ``names``."""
+
+    def __init__(self, lang: str, names: list[tuple[str, bytes]]):
+        super().__init__({BREAK: 0})
+        self.lang, self.names = lang, names
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.names)
+        self.names.append((self.lang, word))
+        return number
+
+
 class WordBlock:
     """Texts as word numbers of the block's own vocabulary; 0 ends a piece of text."""
 
     def __init__(self):
-        self.numbers: dict[str, dict[bytes, int]] = {}
+        self.numbers: dict[str, Numbers] = {}
         self.names: list[tuple[str, bytes]] = [("", b"")]
         self.body: list[np.ndarray] = []
         self.size = 0
 
     def add(self, lang: str, text: bytes) -> None:
         words = text.lower().translate(TEXT_TABLE).replace(BREAK, b" . ").split() + [BREAK]
-        numbers = self.numbers.setdefault(lang, {BREAK: 0})
-        for word in set(words) - numbers.keys():
-            numbers[word] = len(self.names)
-            self.names.append((lang, word))
-        self.body.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+        if lang not in self.numbers:
+            self.numbers[lang] = Numbers(lang, self.names)
+        self.body.append(np.fromiter(map(self.numbers[lang].__getitem__, words), np.uint32, len(words)))
         self.size += len(words)
 
     def row(self, number: int) -> pa.RecordBatch:
@@ -103,30 +114,34 @@ class PhraseTrie:
 
     def __init__(self, container_windows: int = CONTAINER_WINDOWS):
         self.container_windows = container_windows
-        self.containers: dict[bytes, dict[bytes, int]] = {}
+        self.containers: dict[bytes, Counter] = {}
         self.burst: set[bytes] = set()
         self.size = 0
 
-    def add(self, windows: Iterable[bytes]) -> None:
-        containers, burst = self.containers, self.burst
-        for window in windows:
-            depth = WORD_BYTES
-            while (prefix := window[:depth]) in burst:
-                depth += WORD_BYTES
-            container = containers.setdefault(prefix, {})
-            if window in container:
-                container[window] += 1
-                continue
-            container[window] = 1
-            self.size += 1
-            if len(container) > self.container_windows:  # never at full depth, where a container has one window
-                burst.add(prefix)
-                del containers[prefix]
-                for longer, count in container.items():
-                    containers.setdefault(longer[:depth + WORD_BYTES], {})[longer] = count
-
-    def spill(self, share: float = 1.0) -> list[tuple[bytes, int]]:
-        """Take out the largest subtrees, at least ``share`` of all windows, as one sorted run."""
+    def add(self, prefix: bytes, windows: list[bytes]) -> None:
+        """Count windows that all begin with ``prefix``."""
+        if prefix in self.burst:
+            by_next_word = defaultdict(list)
+            for window in windows:
+                by_next_word[window[:len(prefix) + WORD_BYTES]].append(window)
+            for longer, group in by_next_word.items():
+                self.add(longer, group)
+            return
+        container = self.containers.setdefault(prefix, Counter())
+        before = len(container)
+        container.update(windows)
+        self.size += len(container) - before
+        if len(container) > self.container_windows:
+            self.split(prefix)
+
+    def split(self, prefix: bytes) -> None:
+        """Burst a container; it never has the full depth, where a container holds one window."""
+        self.burst.add(prefix)
+        for window, count in self.containers.pop(prefix).items():
+            self.containers.setdefault(window[:len(prefix) + WORD_BYTES], Counter())[window] = count
+
+    def spill(self, share: float = 1.0) -> tuple[list[bytes], list[int]]:
+        """Take out the largest subtrees, at least ``share`` of all windows, as one sorted run of windows and counts."""
         subtrees = Counter()
         for prefix, container in self.containers.items():
             subtrees[prefix[:WORD_BYTES]] += len(container)
@@ -136,29 +151,37 @@ class PhraseTrie:
                 break
             roots.add(root)
             taken += size
-        run = []
+        windows, counts = [], []
         for prefix in sorted(p for p in self.containers if p[:WORD_BYTES] in roots):
-            run += sorted(self.containers.pop(prefix).items())
+            container = self.containers.pop(prefix)
+            ordered = sorted(container)
+            windows += ordered
+            counts += map(container.__getitem__, ordered)
         self.burst = {p for p in self.burst if p[:WORD_BYTES] not in roots}
         self.size -= taken
-        return run
+        return windows, counts
+
 
+def windows_of(stream: np.ndarray, begin: int, end: int) -> Iterator[tuple[bytes, list[bytes]]]:
+    """The windows of two words or more that start from ``begin`` to ``end``, by their first word.
 
-def windows_of(stream: np.ndarray, begin: int, end: int) -> list[bytes]:
-    """The windows of two words or more that start from ``begin`` to ``end`` in a stream of numbers, where 0 is a break."""
+    In the stream of word numbers, 0 is a break.
+    """
     stream = np.concatenate([stream[begin:end + LONGEST - 1], np.zeros(LONGEST, np.uint64)])
     starts = np.flatnonzero((stream[:-1] != 0) & (stream[1:] != 0))
     starts = starts[starts < end - begin]
+    starts = starts[np.argsort(stream[starts], kind="stable")]
     columns = [stream[starts]]
     for i in range(1, LONGEST):
         columns.append(np.where(columns[-1] != 0, stream[starts + i], 0))
-    return np.stack(columns, axis=1).astype(">u8").view(f"V{WINDOW_BYTES}").ravel().tolist()
+    windows = np.stack(columns, axis=1).astype(">u8").view(f"V{WINDOW_BYTES}").ravel().tolist()
+    edges = [0, *(np.flatnonzero(np.diff(columns[0])) + 1).tolist(), len(windows)]
+    return ((windows[a][:WORD_BYTES], windows[a:b]) for a, b in zip(edges, edges[1:]) if b > a)
 
 
-def run_row(run: list[tuple[bytes, int]]) -> pa.RecordBatch:
-    windows, counts = zip(*run)
+def run_row(windows: list[bytes], counts: list[int]) -> pa.RecordBatch:
     columns = [pa.array([packed(np.frombuffer(b"".join(windows), np.uint8))], pa.binary()),
-               pa.array([packed(np.array(counts, np.int64))], pa.binary()), pa.array([len(run)], pa.int64()),
+               pa.array([packed(np.array(counts, np.int64))], pa.binary()), pa.array([len(windows)], pa.int64()),
                pa.array([list(windows[::MARK_EVERY])], pa.list_(pa.binary()))]
     return pa.RecordBatch.from_arrays(columns, ["windows", "counts", "size", "marks"])
 
@@ -177,11 +200,12 @@ def sorted_runs(blocks: DataFrame, trie_windows: int = TRIE_WINDOWS) -> DataFram
                 ids[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
                 stream = ids[body]
                 for at in range(0, len(stream), SLICE_WORDS):
-                    trie.add(windows_of(stream, at, at + SLICE_WORDS))
+                    for first_word, windows in windows_of(stream, at, at + SLICE_WORDS):
+                        trie.add(first_word, windows)
                     if trie.size >= trie_windows:
-                        yield run_row(trie.spill(0.5))
+                        yield run_row(*trie.spill(0.5))
         if trie.size:
-            yield run_row(trie.spill())
+            yield run_row(*trie.spill())
 
     return blocks.select("body", "ids").mapInArrow(count, RUN)
 
