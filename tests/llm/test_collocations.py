@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from vaxlake.llm.collocations import PhraseTrie, collocations, frequent_phrases, sorted_runs, weakest_cuts
+from vaxlake.llm.collocations import PhraseTrie, collocations, frequent_phrases, range_splitters, weakest_cuts
 from vaxlake.llm.lm_scoring import packed
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -95,6 +95,7 @@ def test_ranges_that_cut_a_phrase_apart_count_it_whole(spark):
     blocks = spark.createDataFrame([(bytearray(packed(np.array(s, np.uint32))), [(i, i) for i in range(1, 41)]) for s in streams],
                                    "body binary, ids array<struct<number:int,id:long>>")
     counts = Counter(tuple(s[i:i + k]) for s in streams for i in range(len(s)) for k in range(2, 6) if 0 not in s[i:i + k] and i + k <= len(s))
-    runs = sorted_runs(blocks, trie_windows=200).checkpoint()
-    got = {tuple(r["ids"]): r["count"] for r in frequent_phrases(runs, 20, range_windows=50).collect()}
+    inside = [w for w in range_splitters(blocks, 30_000, 40).tolist() if w.startswith((1).to_bytes(8, "big") + (2).to_bytes(8, "big"))]
+    assert len(inside) > 3
+    got = {tuple(r["ids"]): r["count"] for r in frequent_phrases(blocks, 30_000, 40, min_count=20, trie_windows=200).collect()}
     assert got == {p: n for p, n in counts.items() if n >= 20} and got[1, 2] == 6000

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxlake.llm.lm_scoring import packed, unpacked
-from vaxlake.llm.shared import checkpointed, documents, shuffle_width, text_slices
+from vaxlake.llm.shared import checkpointed, documents, shuffle_width, text_slices, written
 
 LONGEST = 5
 MIN_COUNT = 100
@@ -44,12 +44,11 @@ TRIE_WINDOWS = 1_000_000
 RANGE_WINDOWS = 2_000_000
 # Words whose windows are built at once.
 SLICE_WORDS = 1_000_000
-# Every so many windows of a run, one is a candidate for the splitters.
-MARK_EVERY = 1_024
+# Splitters come from this many blocks, or this share of them if that is more.
+SAMPLED_BLOCKS, SAMPLED_SHARE = 16, 0.03
 MARKS_PER_RANGE = 50
 
 BLOCK = "block long, body binary, langs array<string>, words array<string>, counts array<long>"
-RUN = "windows binary, counts binary, size long, marks array<binary>"
 PIECE = "part int, windows binary, counts binary"
 PHRASE = "ids array<long>, count long"
 
@@ -179,47 +178,53 @@ def windows_of(stream: np.ndarray, begin: int, end: int) -> Iterator[tuple[bytes
     return ((windows[a][:WORD_BYTES], windows[a:b]) for a, b in zip(edges, edges[1:]) if b > a)
 
 
-def run_row(windows: list[bytes], counts: list[int]) -> pa.RecordBatch:
-    columns = [pa.array([packed(np.frombuffer(b"".join(windows), np.uint8))], pa.binary()),
-               pa.array([packed(np.array(counts, np.int64))], pa.binary()), pa.array([len(windows)], pa.int64()),
-               pa.array([list(windows[::MARK_EVERY])], pa.list_(pa.binary()))]
-    return pa.RecordBatch.from_arrays(columns, ["windows", "counts", "size", "marks"])
+def packed_windows(windows: np.ndarray) -> bytes:
+    """Windows with the first bytes of all together, then the second ones and so on; most of these are alike."""
+    return packed(np.ascontiguousarray(windows.view(np.uint8).reshape(-1, WINDOW_BYTES).T))
 
 
-def sorted_runs(blocks: DataFrame, trie_windows: int = TRIE_WINDOWS) -> DataFrame:
+def unpacked_windows(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(unpacked(data, np.uint8).reshape(WINDOW_BYTES, -1).T).view(">u8")
+
+
+def sorted_runs(blocks: Iterator[pa.RecordBatch], trie_windows: int) -> Iterator[tuple[list[bytes], list[int]]]:
     """Counts of all windows in ``blocks`` as sorted runs.
 
     A block has its ``body`` and ``ids``, the corpus number of each of its words that is frequent.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie()
-        for batch in batches:
-            for packed_body, known in zip(batch.column("body"), batch.column("ids")):
-                body = unpacked(packed_body.as_py(), np.uint32)
-                ids = np.zeros(int(body.max()) + 1, np.uint64)
-                ids[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
-                stream = ids[body]
-                for at in range(0, len(stream), SLICE_WORDS):
-                    for first_word, windows in windows_of(stream, at, at + SLICE_WORDS):
-                        trie.add(first_word, windows)
-                    if trie.size >= trie_windows:
-                        yield run_row(*trie.spill(0.5))
-        if trie.size:
-            yield run_row(*trie.spill())
-
-    return blocks.select("body", "ids").mapInArrow(count, RUN)
-
-
-def range_splitters(runs: DataFrame, range_windows: int = RANGE_WINDOWS) -> np.ndarray:
+    trie = PhraseTrie()
+    for batch in blocks:
+        for packed_body, known in zip(batch.column("body"), batch.column("ids")):
+            body = unpacked(packed_body.as_py(), np.uint32)
+            ids = np.zeros(int(body.max()) + 1, np.uint64)
+            ids[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
+            stream = ids[body]
+            for at in range(0, len(stream), SLICE_WORDS):
+                for first_word, windows in windows_of(stream, at, at + SLICE_WORDS):
+                    trie.add(first_word, windows)
+                if trie.size >= trie_windows:
+                    yield trie.spill(0.5)
+    if trie.size:
+        yield trie.spill()
+
+
+def range_splitters(blocks: DataFrame, n_words: int, ranges: int) -> np.ndarray:
     """Windows at which the runs are cut, so that the ranges between them are about equally large.
 
-    A few sampled windows per range reach the driver, as for any range partitioning.
+    They come from a sample of the blocks, of which a few windows per range
+    reach the driver, as for any range partitioning. The sample only decides
+    how the work is dealt out.
     """
-    size, marks = runs.agg(F.sum("size"), F.sum(F.size("marks"))).first()
-    ranges = max(shuffle_width(runs.sparkSession), math.ceil((size or 0) / range_windows))
-    sample = runs.select(F.explode("marks")).sample(min(1.0, MARKS_PER_RANGE * ranges / max(marks or 0, 1)), seed=3)
-    found = np.sort(np.array([bytes(r[0]) for r in sample.collect()], f"S{WINDOW_BYTES}"))
-    return np.unique(found[np.arange(1, ranges) * len(found) // ranges]) if len(found) else found
+    share = min(1.0, max(SAMPLED_BLOCKS / max(blocks.count(), 1), SAMPLED_SHARE))
+    every = max(1, int(share * n_words / (MARKS_PER_RANGE * ranges)))
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, _ in sorted_runs(batches, TRIE_WINDOWS):
+            yield pa.RecordBatch.from_arrays([pa.array(windows[every // 2::every], pa.binary())], ["mark"])
+
+    found = blocks.sample(share, seed=3).mapInArrow(marks, "mark binary").collect()
+    ordered = np.sort(np.array([bytes(r["mark"]) for r in found], f"S{WINDOW_BYTES}"))
+    return np.unique(ordered[np.arange(1, ranges) * len(ordered) // ranges]) if len(ordered) else ordered
 
 
 def merged_counts(windows: np.ndarray, counts: np.ndarray, min_count: int) -> pa.Table:
@@ -228,7 +233,6 @@ def merged_counts(windows: np.ndarray, counts: np.ndarray, min_count: int) -> pa
     The first and the last phrase of each length may go on in the neighbouring
     ranges, so they are returned whatever their count here.
     """
-    windows = windows.reshape(-1, LONGEST)
     order = np.lexsort(windows.T[::-1])
     windows, counts = windows[order], counts[order]
     ids, totals = [], []
@@ -247,26 +251,23 @@ def merged_counts(windows: np.ndarray, counts: np.ndarray, min_count: int) -> pa
     return pa.table([pa.array(ids, pa.list_(pa.int64())), pa.array(totals, pa.int64())], ["ids", "count"])
 
 
-def frequent_phrases(runs: DataFrame, min_count: int = MIN_COUNT, range_windows: int = RANGE_WINDOWS) -> DataFrame:
+def frequent_phrases(blocks: DataFrame, n_words: int, ranges: int, min_count: int = MIN_COUNT, trie_windows: int = TRIE_WINDOWS) -> DataFrame:
     """All sequences of two to ``LONGEST`` words that occur ``min_count`` times, with their counts."""
-    splitters = range_splitters(runs, range_windows)
+    splitters = range_splitters(blocks, n_words, ranges)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for windows, counts in zip(batch.column("windows"), batch.column("counts")):
-                windows, counts = unpacked(windows.as_py(), f"S{WINDOW_BYTES}"), unpacked(counts.as_py(), np.int64)
-                edges = [0, *np.searchsorted(windows, splitters).tolist(), len(windows)]
-                pieces = [(part, packed(windows[a:b]), packed(counts[a:b]))
-                          for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*pieces), (pa.int32(), pa.binary(), pa.binary()))],
-                    ["part", "windows", "counts"])
+        for windows, counts in sorted_runs(batches, trie_windows):
+            windows, counts = np.array(windows, f"S{WINDOW_BYTES}"), np.array(counts, np.int64)
+            edges = [0, *np.searchsorted(windows, splitters).tolist(), len(windows)]
+            pieces = [(part, packed_windows(windows[a:b]), packed(counts[a:b])) for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), (pa.int32(), pa.binary(), pa.binary()))],
+                                             ["part", "windows", "counts"])
 
     def merge(pieces: pa.Table) -> pa.Table:
-        windows = np.concatenate([unpacked(w, ">u8") for w in pieces["windows"].to_pylist()]).astype(np.int64)
+        windows = np.concatenate([unpacked_windows(w) for w in pieces["windows"].to_pylist()]).astype(np.int64)
         return merged_counts(windows, np.concatenate([unpacked(c, np.int64) for c in pieces["counts"].to_pylist()]), min_count)
 
-    merged = runs.select("windows", "counts").mapInArrow(cut, PIECE).groupBy("part").applyInArrow(merge, PHRASE)
+    merged = blocks.mapInArrow(cut, PIECE).groupBy("part").applyInArrow(merge, PHRASE)
     return merged.groupBy("ids").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
@@ -314,16 +315,21 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, kept: int = KEPT_P
     it occurs at least ``cover_percent`` as often. Score ties go to the more
     frequent phrase, then to the first in byte order.
     """
-    blocks = checkpointed(word_blocks(docs))
+    blocks = written(word_blocks(docs), "word-blocks")
     vocabulary = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "entry")).select(
         "block", (F.col("place") + 1).alias("number"), F.col("entry.langs").alias("lang"), F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("n"))
-    words = checkpointed(vocabulary.groupBy("lang", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    totals = checkpointed(vocabulary.groupBy("lang").agg(F.sum("count").alias("n")))
+    # A word has one row per block here, so no word fills a task.
+    in_corpus = F.sum("count").over(Window.partitionBy("lang", "word"))
+    frequent = written(vocabulary.withColumn("count", in_corpus).where(F.col("count") >= min_count), "frequent-words")
+    # Frequent words get the small numbers, which pack well.
+    words = checkpointed(frequent.select("lang", "word", "count").distinct().orderBy(F.desc("count"))
                          .withColumn("id", F.monotonically_increasing_id() + 1))
-    numbered = (vocabulary.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
+    numbered = (frequent.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
                 .agg(F.collect_list(F.struct("number", "id")).alias("ids")))
-    runs = checkpointed(sorted_runs(blocks.join(numbered, "block")))
-    phrases = checkpointed(spelled(frequent_phrases(runs, min_count), words))
+    n_words = totals.agg(F.sum("n")).first()[0] or 0
+    ranges = max(shuffle_width(docs.sparkSession), math.ceil(n_words / RANGE_WINDOWS))
+    phrases = checkpointed(spelled(frequent_phrases(blocks.select("block", "body").join(numbered, "block"), n_words, ranges, min_count), words))
     parts = phrases.union(words.select("lang", F.array("word"), "count"))
     scored = weakest_cuts(phrases, parts, totals).join(covered_counts(phrases), ["lang", "words"], "left")
     alone = scored.where(F.col("longer").isNull() | (100 * F.col("longer") < cover_percent * F.col("a"))).withColumn("phrase", F.array_join("words", " "))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxlake.session import checkpoint_dir
+from vaxlake.session import checkpoint_dir, new_work_dir
 from vaxlake.sources.tables import read_table
 
 # The white space that separates words: the ASCII space and the controls tab to carriage return.
@@ -27,6 +27,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder; smaller than a checkpoint where values repeat."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
