@@ -30,6 +30,7 @@ LONGEST = 5
 MIN_COUNT = 100
 KEPT_PER_LANGUAGE = 2_000
 NO_LANGUAGE = "und"
+LANGUAGE_PARTS = 64
 
 BLOCK_WORDS = 1_000_000
 # A phrase ends at these characters; '.' then stands for all of them, as it can't be part of a word.
@@ -295,10 +296,13 @@ def weakest_cuts(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> Dat
     it is computed in decimals, since the products can pass 64 bits.
     """
     exact = lambda c: F.col(c).cast("decimal(19,0)")
+    # One language may have most phrases, so its total is copied and they are dealt out.
+    totals = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1))))
     first, rest = (parts.select("lang", F.col("words").alias(side), F.col("count").alias(n)) for side, n in (("first", "l"), ("rest", "r")))
     cuts = phrases.select("lang", "words", F.col("count").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     cuts = (cuts.withColumn("first", F.slice("words", F.lit(1), F.col("k"))).withColumn("rest", F.slice("words", F.col("k") + 1, F.size("words")))
-            .join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(totals, "lang")
+            .join(first, ["lang", "first"]).join(rest, ["lang", "rest"])
+            .withColumn("part", F.pmod(F.xxhash64("words"), F.lit(LANGUAGE_PARTS))).join(totals, ["lang", "part"])
             .withColumns({"top": exact("a") * exact("n") * 1000, "bottom": exact("l") * exact("r")}))
     lowest = cuts.groupBy("lang", "words").agg(F.min(F.struct(F.expr("top div bottom").alias("score"), "k", "a", "l", "r", "n")).alias("cut"))
     return lowest.select("lang", "words", "cut.*")
@@ -319,17 +323,17 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, kept: int = KEPT_P
     vocabulary = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "entry")).select(
         "block", (F.col("place") + 1).alias("number"), F.col("entry.langs").alias("lang"), F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
     totals = checkpointed(vocabulary.groupBy("lang").agg(F.sum("count").alias("n")))
-    # A word has one row per block here, so no word fills a task.
-    in_corpus = F.sum("count").over(Window.partitionBy("lang", "word"))
-    frequent = written(vocabulary.withColumn("count", in_corpus).where(F.col("count") >= min_count), "frequent-words")
-    # Frequent words get the small numbers, which pack well.
-    words = checkpointed(frequent.select("lang", "word", "count").distinct().orderBy(F.desc("count"))
-                         .withColumn("id", F.monotonically_increasing_id() + 1))
-    numbered = (frequent.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
-                .agg(F.collect_list(F.struct("number", "id")).alias("ids")))
+    # A word has one row per block here, so no word fills a task. The place of its first row serves as its number.
+    by_word = Window.partitionBy("lang", "word")
+    frequent = written(
+        vocabulary.withColumn("count", F.sum("count").over(by_word)).where(F.col("count") >= min_count)
+        .withColumn("row", F.monotonically_increasing_id()).withColumn("id", F.min("row").over(by_word) + 1), "frequent-words")
+    words = checkpointed(frequent.select("lang", "word", "count", "id").distinct())
+    numbered = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("ids"))
+    texts = written(blocks.select("block", "body").join(numbered, "block").select("body", "ids"), "numbered-blocks")
     n_words = totals.agg(F.sum("n")).first()[0] or 0
     ranges = max(shuffle_width(docs.sparkSession), math.ceil(n_words / RANGE_WINDOWS))
-    phrases = checkpointed(spelled(frequent_phrases(blocks.select("block", "body").join(numbered, "block"), n_words, ranges, min_count), words))
+    phrases = checkpointed(spelled(frequent_phrases(texts, n_words, ranges, min_count), words))
     parts = phrases.union(words.select("lang", F.array("word"), "count"))
     scored = weakest_cuts(phrases, parts, totals).join(covered_counts(phrases), ["lang", "words"], "left")
     alone = scored.where(F.col("longer").isNull() | (100 * F.col("longer") < cover_percent * F.col("a"))).withColumn("phrase", F.array_join("words", " "))
