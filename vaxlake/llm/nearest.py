@@ -4,7 +4,8 @@ Vectors are projected on single orthogonal directions and sorted along each.
 A query opens a window around its own projection in every sorted array; a
 vector inside the window collides with the query there. Widening all windows
 together (virtual rehashing) raises the counts until enough vectors collide
-on most directions; only those are verified with the exact inner product.
+on most directions; only those that collide most often are verified with the
+exact inner product.
 
 Queries and rows meet in a grid of slots, so each task holds a bounded block
 of either, whatever their number.
@@ -23,8 +24,10 @@ from vaxlake.sources.tables import read_table
 
 NEIGHBOURS = 20
 # Share of the directions on which a vector must collide, and share of a block that must do so before the search ends.
-COLLISION_SHARE = 0.75
-VERIFIED_SHARE = 0.1
+COLLISION_SHARE = 0.7
+VERIFIED_SHARE = 0.08
+# First half-width of the windows, in units of a direction's share of a unit length, and how fast they widen.
+FIRST_WINDOW = 2.0
 GROWTH = 1.15
 # Short vectors are turned several times, so that there are at least this many directions.
 DIRECTIONS = 64
@@ -33,40 +36,86 @@ ROWS_PER_SLOT = 16_384
 LEAST_SLOTS = 32
 QUERIES_PER_SLOT = 4_096
 CELLS = 256
+QUERIES_AT_ONCE = 32
 
 FOUND = "query_id long, vec_id long, score double"
 
 
+def count_digits(members: list[np.ndarray]) -> list[np.ndarray]:
+    """In how many of the bit sets ``members`` each row is, as one bit set per binary digit, lowest first.
+
+    Bit sets of equal weight are added three at a time, each bit by itself,
+    so one machine word counts for 64 rows at once.
+    """
+    digits = []
+    while members:
+        carried = []
+        while len(members) > 1:
+            x, y = members.pop(), members.pop()
+            z = members.pop() if members else np.uint64(0)
+            either = x ^ y
+            members.append(either ^ z)
+            carried.append(x & y | either & z)
+        digits.append(members[0])
+        members = carried
+    return digits
+
+
+def most_counted(digits: list[np.ndarray], wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per line of the bit sets: the highest threshold that ``wanted`` rows reach, and the rows that reach it."""
+    above, level = np.zeros_like(digits[0]), ~np.zeros_like(digits[0])
+    threshold = np.zeros(len(above), int)
+    for weight, digit in reversed(list(enumerate(digits))):
+        upper = above | level & digit
+        enough = np.bitwise_count(upper).sum(axis=1, dtype=int) >= wanted
+        threshold += enough.astype(int) << weight
+        level &= np.where(enough[:, None], digit, ~digit)
+        above = np.where(enough[:, None], above, upper)
+    return threshold, above | level
+
+
 class SortedProjections:
-    """Unit-scaled vectors sorted along orthogonal directions, each array cut into ``CELLS`` equal runs."""
+    """Unit-scaled vectors sorted along orthogonal directions, each array cut into ``CELLS`` equal runs.
+
+    ``before`` holds, for each direction and run, the bit set of the rows that
+    come before the run. The rows of any window are the difference of two.
+    """
 
     def __init__(self, vectors: np.ndarray, seed: int = 23):
         norms = np.linalg.norm(vectors, axis=1)
-        self.longest = norms.max()
         # One more coordinate makes all lengths equal, so that nearness and inner product agree.
-        rest = np.sqrt(np.maximum(self.longest ** 2 - norms ** 2, 0))
-        size = vectors.shape[1] + 1
+        rest = np.sqrt(np.maximum(norms.max() ** 2 - norms ** 2, 0))
+        n, size = len(vectors), vectors.shape[1] + 1
         turns = np.random.default_rng(seed).normal(size=(math.ceil(DIRECTIONS / size), size, size))
         self.directions = np.concatenate(np.linalg.qr(turns)[0], axis=1)
-        projected = np.column_stack([vectors, rest]) / self.longest @ self.directions
+        projected = np.column_stack([vectors, rest]) / norms.max() @ self.directions
         order = projected.argsort(axis=0)
-        cells = (np.arange(len(vectors)) * CELLS // len(vectors)).astype(np.uint8)
-        self.cell = np.empty((self.directions.shape[1], len(vectors)), np.uint8)
-        np.put_along_axis(self.cell, order.T, np.broadcast_to(cells, self.cell.shape), axis=1)
-        firsts = np.searchsorted(cells, np.arange(CELLS))
-        self.edges = np.take_along_axis(projected, order, 0)[np.minimum(firsts, len(vectors) - 1)]
-
-    def colliding(self, query: np.ndarray, wanted: int, width: float) -> tuple[np.ndarray, float]:
-        """At least ``wanted`` rows that collide with the query on most directions, and the window that found them."""
-        centre = np.append(query / np.linalg.norm(query), 0) @ self.directions
-        while True:
-            low = np.maximum((self.edges <= centre - width).sum(axis=0) - 1, 0)
-            high = np.maximum((self.edges <= centre + width).sum(axis=0) - 1, 0)
-            inside = (self.cell - low.astype(np.uint8)[:, None]) <= (high - low).astype(np.uint8)[:, None]
-            rows = np.flatnonzero(inside.sum(axis=0, dtype=np.uint16) >= COLLISION_SHARE * len(self.cell))
-            if len(rows) >= wanted:
-                return rows, width
+        firsts = np.arange(CELLS + 1) * n // CELLS
+        self.edges = np.take_along_axis(projected, order, 0)[firsts[:-1]]
+        self.before = np.empty((size * len(turns), CELLS + 1, math.ceil(n / 64)), np.uint64)
+        place, early = np.empty(n, int), np.zeros((CELLS + 1, self.before.shape[2] * 64), bool)
+        for direction, bits in enumerate(self.before):
+            place[order[:, direction]] = np.arange(n)
+            np.less(place, firsts[:, None], out=early[:, :n])
+            bits[:] = np.packbits(early, axis=1, bitorder="little").view(np.uint64)
+
+    def colliding(self, queries: np.ndarray, wanted: int) -> np.ndarray:
+        """For each query the bit set of at least ``wanted`` rows: those that collide with it most often.
+
+        The windows of a query widen until enough rows collide with it on ``COLLISION_SHARE`` of the directions.
+        """
+        centres = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.directions[:-1]
+        found = np.empty((len(queries), self.before.shape[2]), np.uint64)
+        width, waiting = FIRST_WINDOW / math.sqrt(queries.shape[1]), np.arange(len(queries))
+        while len(waiting):
+            first, end = (np.stack([np.searchsorted(edges, at) for edges, at in zip(
+                self.edges.T, centres[waiting].T + side * width)]) for side in (-1, 1))
+            first = np.maximum(first - 1, 0)
+            inside = [rows[b] ^ rows[a] for rows, a, b in zip(self.before, first, end)]
+            threshold, found[waiting] = most_counted(count_digits(inside), wanted)
+            waiting = waiting[threshold < COLLISION_SHARE * len(self.before)]
             width *= GROWTH
+        return found
 
 
 def vectors_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -81,16 +130,18 @@ def nearest_rows(query_block: pa.Table, row_block: pa.Table, k: int) -> pa.Table
     (query_ids, queries), (ids, vectors) = vectors_of(query_block), vectors_of(row_block)
     index = SortedProjections(vectors)
     wanted = min(len(ids), max(k + 1, math.ceil(VERIFIED_SHARE * len(ids))))
-    width, found = 1 / math.sqrt(vectors.shape[1]), []
-    for query_id, query in zip(query_ids, queries):
-        rows, width = index.colliding(query, wanted, width / GROWTH)
-        rows = rows[ids[rows] != query_id]
-        scores = vectors[rows] @ query
-        if len(rows) > k:  # all rows that tie with the last place go on to the exact order
-            near = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[near], scores[near]
-        best = np.lexsort((ids[rows], -scores))[:k]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+    found = []
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        block = queries[at:at + QUERIES_AT_ONCE]
+        for query_id, query, hit in zip(query_ids[at:], block, index.colliding(block, wanted)):
+            rows = np.flatnonzero(np.unpackbits(hit.view(np.uint8), count=len(ids), bitorder="little"))
+            rows = rows[ids[rows] != query_id]
+            scores = vectors.take(rows, axis=0) @ query
+            if len(rows) > k:  # all rows that tie with the last place go on to the exact order
+                near = scores >= np.partition(scores, -k)[-k]
+                rows, scores = rows[near], scores[near]
+            best = np.lexsort((ids[rows], -scores))[:k]
+            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(c) for c in zip(*found)], schema=schema)
 
 
@@ -107,6 +158,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     that are NULL, zero, or hold a NULL or non-finite component take no part;
     vectors of different lengths never meet. A row is no neighbour of a query
     with its own ``vec_id``. With fewer than ``k`` other rows all are returned.
+    Repeated rows are candidates of their own.
     """
     rows = vectors.where(usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), is_query.alias("asks"),
