@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import MICROS_PER_DAY, as_date, date_literal, elapsed_days, timestamp_literal, utc_day
-from vaxlake.functions.labels import FIRST, FOURTH, SECOND, THIRD, age_band, dose_category
+from vaxlake.functions.labels import DOSE_CATEGORIES, FIRST, FOURTH, SECOND, THIRD, age_band, dose_category
 from vaxlake.operators.filters import (APPLIED_AT, HOME_STATE, INGEST_END, INGEST_START,
                                        date_range_condition, filter_day)
 from vaxlake.plans.common import silver_in_window, silver_table
@@ -236,8 +236,8 @@ def late_arrival_lag(silver: DataFrame, late_after_seconds: int = LATE_AFTER_SEC
                           .alias("max_lag_days"))
 
 
-def latest_versions(silver: DataFrame) -> DataFrame:
-    """The current row of each document, picked by one aggregate (no sort).
+def version_order() -> list[Column]:
+    """Sort keys, smallest first, that put the current row of a document before its other rows.
 
     Order: greatest version (NULL lowest), then latest index time, then
     latest data-lake import, then smallest status with NULL last.
@@ -248,11 +248,14 @@ def latest_versions(silver: DataFrame) -> DataFrame:
     def desc_time(c):
         return [F.col(c).isNull().alias(f"{c}_null"), (-F.unix_micros(c)).alias(f"{c}_neg")]
 
+    return [*desc_key("version"), *desc_time("index_timestamp"), *desc_time("data_importacao_datalake"),
+            F.col("status").isNull().alias("status_null"), F.col("status").alias("status_key")]
+
+
+def latest_versions(silver: DataFrame) -> DataFrame:
+    """The current row of each document by ``version_order``, picked by one aggregate (no sort)."""
     row = ["version", "status", APPLIED_AT, PATIENT, "dt_deleted", DOSE_LABEL, "vacina_codigo"]
-    key = F.struct(*desc_key("version"), *desc_time("index_timestamp"),
-                   *desc_time("data_importacao_datalake"),
-                   F.col("status").isNull().alias("status_null"), F.col("status").alias("status_key"),
-                   F.struct(*row).alias("row"))
+    key = F.struct(*version_order(), F.struct(*row).alias("row"))
     picked = silver.where(F.col(DOCUMENT).isNotNull()).groupBy(DOCUMENT).agg(F.min(key).alias("k"))
     return picked.select(DOCUMENT, "k.row.*")
 
@@ -291,6 +294,50 @@ def vaccine_sequences(silver: DataFrame) -> DataFrame:
         "sequence").agg(F.count(F.lit(1)).alias("patients"), F.first("doses").alias("doses"), F.first("mixed").alias("mixed"))
 
 
+def second_dose_return_curve(rows: DataFrame, start=INGEST_START, end=INGEST_END) -> DataFrame:
+    """Estimated share of people back for the second dose by each day after the first (Kaplan-Meier).
+
+    People without a second dose count as waiting until ``end``, so recent
+    first doses do not lower the share. ``rows`` are the doses applied from
+    ``start`` to ``end``.
+    """
+    category, at = dose_category(DOSE_LABEL, keep_unmapped=False), F.col(APPLIED_AT)
+    doses = rows.where(F.col(PATIENT).isNotNull() & category.isin(FIRST, SECOND)).select(
+        PATIENT, at.alias("at"), (category == SECOND).alias("is_second"))
+    first = F.min(F.when(~F.col("is_second"), F.col("at"))).over(Window.partitionBy(PATIENT))
+    people = doses.withColumn("first", first).where(F.col("first").isNotNull()).groupBy(PATIENT).agg(
+        F.min("first").alias("first"), F.min(F.when(F.col("is_second") & (F.col("at") > F.col("first")), F.col("at"))).alias("second"))
+    wait = elapsed_days(F.col("first"), F.coalesce("second", timestamp_literal(end)))
+    waits = people.groupBy(wait.alias("day")).agg(F.count(F.lit(1)).alias("people"), F.count("second").alias("returned"))
+    # The windows run over one row per day of the range.
+    length = (as_date(end) - as_date(start)).days
+    days = rows.sparkSession.range(length + 1).select(F.col("id").cast("int").alias("day")).join(waits, "day", "left").fillna(0)
+    at_risk = F.sum("people").over(Window.orderBy(F.desc("day")))
+    stayed = F.when(F.col("at_risk") > 0, 1 - F.col("returned") / F.col("at_risk"))
+    share = 1 - F.coalesce(F.product(stayed).over(Window.orderBy("day")), F.lit(1.0))
+    return days.withColumn("at_risk", at_risk).select("day", "at_risk", "returned", share.alias("share_returned")).where(F.col("day") < length)
+
+
+def contradictory_dose_records(silver: DataFrame) -> DataFrame:
+    """Dose records of a person that can't all be right: two on one day, or a dose before an earlier step.
+
+    Counts each document at its current version, deleted ones left out. Steps
+    are the four dose categories; a record with another label has none and
+    can only share a day.
+    """
+    step = F.array_position(F.array(*[F.lit(c) for c in DOSE_CATEGORIES]), dose_category(DOSE_LABEL, keep_unmapped=False))
+    doses = latest_versions(silver).where(~is_deleted() & F.col(PATIENT).isNotNull() & F.col(APPLIED_AT).isNotNull()).select(
+        DOCUMENT, PATIENT, utc_day(F.col(APPLIED_AT)).alias("day"), DOSE_LABEL, step.alias("step"))
+    person = Window.partitionBy(PATIENT)
+    # Both frames grow from the start of their order, so a person with very many records takes linear time.
+    before = person.orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    after = person.orderBy(-F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    out_of_order = (F.max("step").over(before) > F.col("step")) | (F.min("step").over(after) < F.col("step"))
+    return doses.select(
+        DOCUMENT, PATIENT, "day", DOSE_LABEL, (F.count(F.lit(1)).over(Window.partitionBy(PATIENT, "day")) > 1).alias("same_day"),
+        F.coalesce(out_of_order, F.lit(False)).alias("out_of_order")).where("same_day or out_of_order")
+
+
 def nowcast_recent_days(silver: DataFrame, start=INGEST_START, end=INGEST_END) -> DataFrame:
     """Doses known per application day at the end of the range, and how many to expect once late records are in.
 
@@ -458,3 +505,11 @@ def vaccine_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nowcast_recent_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nowcast_recent_days(silver_table(spark, base_dir))
+
+
+def second_dose_return_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return second_dose_return_curve(silver_in_window(spark, base_dir))
+
+
+def contradictory_dose_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return contradictory_dose_records(silver_table(spark, base_dir))

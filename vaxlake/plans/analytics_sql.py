@@ -176,3 +176,25 @@ select cast(date '2022-01-01' + cast(c.i as integer) as date) as day, known,
   known * coalesce((select product(factor) from f where f.j >= 89 - c.i), 1) as expected,
   (select count(*) from d where d.i = c.i) as final
 from c where c.j = 89 - c.i"""
+
+SECOND_DOSE_RETURN_CURVE_SQL = f"""with w as (
+  select paciente_id, vacina_dataAplicacao as applied, {CATEGORY_NULL} as category from {W} where paciente_id is not null),
+f as (select paciente_id, min(applied) as first from w where category = 'Primeira Dose' group by 1),
+p as (select f.paciente_id, first, min(applied) as second from f left join w
+  on w.paciente_id = f.paciente_id and category = 'Segunda Dose' and applied > first group by 1, 2),
+t as (select second is not null as back, {elapsed_days_sql('first', "coalesce(second, timestamp '2022-04-01 00:00:00')")} as wait from p),
+d as (select cast(range as integer) as day, (select count(*) from t where wait >= range) as at_risk,
+  (select count(*) from t where back and wait = range) as returned from range(90))
+select day, at_risk, returned, 1 - coalesce((select product(1 - e.returned / e.at_risk) from d e
+  where e.day <= d.day and e.at_risk > 0), 1) as share_returned from d"""
+
+_STEP_SQL = f"list_position(['Primeira Dose', 'Segunda Dose', 'Terceira Dose', 'Quarta Dose'], {CATEGORY_NULL})"
+
+CONTRADICTORY_DOSE_RECORDS_SQL = f"""with r as (
+  select document_id, paciente_id, cast(vacina_dataAplicacao as date) as day, vacina_descricao_dose, {_STEP_SQL} as step
+  from ({_LATEST_SQL}) where not (dt_deleted is not null or coalesce(status = 'entered-in-error', false))
+    and paciente_id is not null and vacina_dataAplicacao is not null),
+c as (select r.document_id, r.paciente_id, r.day, r.vacina_descricao_dose, bool_or(o.day = r.day) as same_day,
+    bool_or(coalesce(o.day < r.day and o.step > r.step or o.day > r.day and o.step < r.step, false)) as out_of_order
+  from r join r o on o.paciente_id = r.paciente_id and o.document_id <> r.document_id group by all)
+select * from c where same_day or out_of_order"""

@@ -156,17 +156,17 @@ def quarantine_hits(hits: DataFrame, quarantine_path: str, silver_path: str) ->
 
 # Bronze -----------------------------------------------------------------------
 
-def pack_hit_pages(hits: DataFrame, size: int = BRONZE_PAGE_SIZE) -> DataFrame:
-    """Pages of at most ``size`` hit texts per day, in search order.
+def pack_hit_pages(hits: DataFrame, size: int = BRONZE_PAGE_SIZE, by: tuple[str, ...] = ("slice_day",)) -> DataFrame:
+    """Pages of at most ``size`` hit texts per day, or per group of ``by``, in search order.
 
-    Input columns: slice_day, index_ms, hit_id, hit (JSON text). Output:
-    slice_day, page, hits (array of JSON texts in order). A page is bounded
-    by ``size``, so collecting it is bounded too.
+    Input columns: those of ``by``, index_ms, hit_id, hit (JSON text). Output:
+    those of ``by``, page, hits (array of JSON texts in order). A page is
+    bounded by ``size``, so collecting it is bounded too.
     """
-    placed = (ranked(hits.select("slice_day", "index_ms", "hit_id", "hit"), ["slice_day"])
+    placed = (ranked(hits.select(*by, "index_ms", "hit_id", "hit"), list(by))
               .withColumn("page", (F.col("rank") / size).cast("int")))
-    pages = placed.groupBy("slice_day", "page").agg(F.sort_array(F.collect_list(F.struct("rank", "hit"))).alias("items"))
-    return pages.select("slice_day", "page", F.transform("items", lambda x: x["hit"]).alias("hits"))
+    pages = placed.groupBy(*by, "page").agg(F.sort_array(F.collect_list(F.struct("rank", "hit"))).alias("items"))
+    return pages.select(*by, "page", F.transform("items", lambda x: x["hit"]).alias("hits"))
 
 
 def bronze_records(spark: SparkSession, bronze_path: str) -> DataFrame:
