@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.llm.shared import checkpointed
+from vaxlake.llm.shared import checkpointed, with_group_minimum
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -18,20 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` holds 64-bit columns ``a`` and ``b``. Each pass hangs every
     node's larger neighbours, then its smaller ones, on the smallest
     neighbour, until nothing changes; the passes grow with the logarithm of
-    the longest chain. Minima are combined before the shuffle, and the joins
-    against them are plain inner joins, which adaptive execution splits at
-    a node with very many links.
+    the longest chain. The neighbours of a node with very many links are
+    spread over many tasks.
     """
     stars = checkpointed(links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     seen = _signature(stars)
     while True:
         both = stars.union(stars.select("root", "node")).toDF("hub", "other")
-        lowest = both.groupBy("hub").agg(F.min("other").alias("low"))
-        larger = (both.join(lowest, "hub").where("other > hub")
+        larger = (with_group_minimum(both, "hub", "other", "other", "low").where("other > hub")
                   .select(F.col("other").alias("node"), F.least("hub", "low").alias("root")).distinct())
-        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = larger.join(lowest, "node")
+        smaller = with_group_minimum(larger, "node", "root", "root", "low")
         stars = checkpointed(smaller.select("node", F.col("low").alias("root")).union(
             smaller.where("root != low").select("root", "low")).distinct())
         now = _signature(stars)

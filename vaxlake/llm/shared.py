@@ -78,3 +78,16 @@ def with_running_sum(rows: DataFrame, group: str, order_key: str, value: str, ou
     return (local.join(offsets, (F.col(group) == F.col("_group")) & (F.col("_range") == F.col("_slice")))
             .withColumn(out, F.col("_local") + F.col("_before"))
             .drop("_range", "_local", "_group", "_slice", "_before"))
+
+
+def with_group_minimum(rows: DataFrame, group: str, member: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the smallest ``value`` in the row's ``group``. No task ever holds a whole group.
+
+    Groups are cut into parts by the hash of ``member``. The minima of a
+    group's parts are compared with each other and joined back by part.
+    """
+    width = shuffle_width(rows.sparkSession)
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64(member), F.lit(width)))
+    minima = parted.groupBy(group, "_part").agg(F.min(value).alias("_least")).select(
+        group, "_part", F.min("_least").over(Window.partitionBy(group)).alias(out))
+    return parted.join(minima, [group, "_part"]).drop("_part")

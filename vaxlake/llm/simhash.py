@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.llm.components import connected_components
-from vaxlake.llm.shared import checkpointed, documents, text_slices
+from vaxlake.llm.shared import checkpointed, documents, text_slices, with_group_minimum
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -195,8 +195,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: i
     roots = connected_components(fingerprint_links(classes, max_distance))
     rooted = (classes.join(roots, classes["bits"] == roots["node"], "left")
               .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (marked.join(rooted.join(smallest, "root").select("bits", "component_id"), "bits")
+    grouped = with_group_minimum(rooted, "root", "bits", "first_id", "component_id")
+    return (marked.join(grouped.select("bits", "component_id"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
