@@ -15,7 +15,7 @@ import importlib
 import sys
 
 PLAN_MODULES = ["dashboard", "catalog_dashboards", "analytics", "changes", "ingest", "cursor_chains", "quality", "search_order",
-                "pipelines", "bronze_care", "events"]
+                "pipelines", "bronze_care", "busy_days", "record_history", "events"]
 
 
 def discover_jobs() -> dict:
