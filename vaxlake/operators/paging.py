@@ -9,7 +9,7 @@ skipped. The first page and a keyset page are top-k queries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import date_literal
@@ -96,6 +96,17 @@ def ranked(pairs: DataFrame, by: list[str] | None = None, order: tuple[str, ...]
     return joined.withColumn("rank", rank).drop("_part", "_row", "_first", "_offset")
 
 
+def count_up_to(ordered: Column | str, value: Column | str) -> Column:
+    """How many elements of an ascending array are at most ``value``, by binary search.
+
+    An element of NULL, or a NULL value, compares as SQL does: it is not counted.
+    """
+    array, limit = (F.col(c) if isinstance(c, str) else c for c in (ordered, value))
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(30))])
+    return F.aggregate(F.filter(steps, lambda step: step <= F.size(array)), F.lit(0), lambda found, step: F.when(
+        F.get(array, found + step - 1) <= limit, found + step).otherwise(found))
+
+
 def page_walk(pairs: DataFrame, size: int = 100) -> DataFrame:
     """Every pair once with its page and position, as walking keyset pages gives.
 
