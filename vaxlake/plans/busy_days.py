@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.json import to_json_keep_nulls
-from vaxlake.operators.paging import ranked, search_pairs
+from vaxlake.operators.paging import count_up_to, ranked, search_pairs
 from vaxlake.plans.common import hits_table
 from vaxlake.plans.pipelines import BRONZE_PAGE_SIZE, pack_hit_pages
 from vaxlake.session import new_work_dir
@@ -14,6 +14,8 @@ from vaxlake.sources.bronze import write_hit_pages
 
 # Hits that one worker fetches in time.
 RANGE_SIZE = 50
+# Ranges are small, so that many share a file; each keeps its own pages.
+PAGES_PER_FILE = 100
 
 
 def split_days(pairs: DataFrame, size: int = RANGE_SIZE) -> DataFrame:
@@ -38,13 +40,12 @@ def fetch_ranges(source: DataFrame, ranges: DataFrame, bronze_path: str, size: i
     """Store the hits of every range in pages of its own, each hit once, under the folder of its day.
 
     ``source`` holds slice_day, index_ms, hit_id and hit (JSON text); repeats
-    are stored once. The bounds of a day travel as one row, so finding a
-    hit's range costs one join by day.
+    are stored once. The bounds, one number per range, are sent to every task,
+    where a binary search finds the range of a hit.
     """
-    bounds = ranges.groupBy("slice_day").agg(F.collect_list("from_ms").alias("bounds"))
-    hits = source.groupBy("slice_day", "index_ms", "hit_id").agg(F.max("hit").alias("hit")).join(bounds, "slice_day")
-    number = F.size(F.filter("bounds", lambda start: start <= F.col("index_ms")))
-    write_hit_pages(pack_hit_pages(hits.withColumn("range_no", number), size, ("slice_day", "range_no")), bronze_path)
+    bounds = ranges.groupBy("slice_day").agg(F.sort_array(F.collect_list("from_ms")).alias("bounds"))
+    hits = source.join(F.broadcast(bounds), "slice_day").withColumn("range_no", count_up_to("bounds", "index_ms")).drop("bounds")
+    write_hit_pages(pack_hit_pages(hits, size, ("slice_day", "range_no"), once=("index_ms", "hit_id")), bronze_path, per_file=PAGES_PER_FILE)
 
 
 def fetch_split_days(hits: DataFrame, work_dir: str, size: int = RANGE_SIZE) -> DataFrame:
