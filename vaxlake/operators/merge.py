@@ -11,7 +11,7 @@ may add to a table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.dates import utc_day
@@ -23,6 +23,8 @@ APP_DAY = "app_day"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 BATCH = "batch_id"
 ROW_KEY = "row_key"
+# Rows of one day that a task merges; days with more are split.
+ROWS_PER_TASK = 200_000
 
 
 class _Files:
@@ -82,32 +84,45 @@ def row_digest() -> Column:
     return F.unhex(F.sha2(row.cast("binary"), 256))
 
 
-def keyed(rows: DataFrame) -> DataFrame:
-    """Silver rows with their application day and digest, equal rows once."""
-    return rows.select(*[f"`{c}`" for c in SILVER_COLUMNS]).distinct().withColumns(
-        {APP_DAY: utc_day(F.col("vacina_dataAplicacao")), ROW_KEY: row_digest()})
+def day_sizes(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """How many rows there are of each application day, within the groups of ``by``; reads only these columns."""
+    return rows.groupBy(*by, utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY)).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def merge_batch(rows: DataFrame, path: str, batch) -> list:
+def _day_part(sizes: dict) -> Column:
+    """The part of its day that a row belongs to: 0, unless the day has more rows than one task should write."""
+    day, parts = F.coalesce(F.col(APP_DAY).cast("string"), F.lit("")), F.lit(1)
+    for d, rows in sizes.items():
+        if rows > ROWS_PER_TASK:
+            parts = F.when(day == F.lit("" if d is None else d.isoformat()), F.lit(-(-rows // ROWS_PER_TASK))).otherwise(parts)
+    return F.pmod(F.xxhash64(ROW_KEY), parts)
+
+
+def merge_batch(rows: DataFrame, path: str, batch, sizes: dict | None = None) -> list:
     """Add the rows that the table does not hold yet under the name ``batch``; return the days touched.
 
-    Two passes over the batch: a one-column pass lists the application days
-    it touches (few, bounded by the calendar), then one query deduplicates
-    the batch, anti-joins it with those days' digests and appends the new
-    rows. The rows are rebalanced by day before the write, so a day gets as
-    few files as its size asks for.
+    ``rows`` are typed silver rows, repeats allowed. ``sizes`` has the number
+    of rows of each application day in them; without it a one-column pass
+    counts them (the days are few, bounded by the calendar). The rows are then
+    shuffled once, by day, together with the digests that the table holds of
+    these days: there equal rows meet, and the new ones are written. Large days
+    are dealt to several tasks by digest.
     """
     spark = rows.sparkSession
     configure(spark)
-    day = utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY)
-    days = [r[0] for r in rows.select(day).distinct().collect()]
-    new = keyed(rows)
-    existing = _read_days(spark, path, days, schema=f"{ROW_KEY} binary")
+    if sizes is None:
+        sizes = dict(map(tuple, day_sizes(rows).collect()))
+    found = rows.select(*[f"`{c}`" for c in SILVER_COLUMNS], utc_day(F.col("vacina_dataAplicacao")).alias(APP_DAY),
+                        row_digest().alias(ROW_KEY), F.lit(False).alias("stored"))
+    existing = _read_days(spark, path, sizes, schema=f"{ROW_KEY} binary, {APP_DAY} date")
     if existing is not None:
-        new = new.join(existing.select(ROW_KEY), ROW_KEY, "left_anti")
-    (new.withColumn(BATCH, F.lit(str(batch))).hint("rebalance", APP_DAY)
+        found = found.unionByName(existing.select(APP_DAY, ROW_KEY, F.lit(True).alias("stored")), allowMissingColumns=True)
+    equal = Window.partitionBy(APP_DAY, "part", ROW_KEY).orderBy(F.col("stored").desc())
+    new = (found.withColumn("part", _day_part(sizes)).repartition(APP_DAY, "part")
+           .withColumn("copy", F.row_number().over(equal)).where((F.col("copy") == 1) & ~F.col("stored")))
+    (new.drop("part", "copy", "stored").withColumn(BATCH, F.lit(str(batch)))
      .write.mode("append").partitionBy(APP_DAY, BATCH).parquet(path))
-    return days
+    return list(sizes)
 
 
 def batch_rows(spark: SparkSession, path: str, batch, days=None) -> DataFrame:
