@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaxlake.operators.merge import BATCH, batch_rows, merge_batch, merged_silver
 from vaxlake.operators.nested import envelope_records
-from vaxlake.operators.refine import silver_from_records, silver_rows
+from vaxlake.operators.refine import type_records, typed_hits
 from vaxlake.schema import SILVER_COLUMNS
 
 Increment = Callable[[DataFrame], DataFrame]
@@ -68,12 +68,12 @@ def hits_to_silver_stream(hits: DataFrame, silver_path: str, checkpoint: str,
                           increments: dict[str, Increment] | None = None,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a stream that merges fetched hits into silver (and writes increments)."""
-    return _start(hits, _merging(silver_rows, silver_path, checkpoint, increments), checkpoint,
+    return _start(hits, _merging(typed_hits, silver_path, checkpoint, increments), checkpoint,
                   available_now, processing_time)
 
 
 def _envelopes_to_silver(batch: DataFrame) -> DataFrame:
-    return silver_from_records(envelope_records(batch))
+    return type_records(envelope_records(batch))
 
 
 def bronze_to_silver_stream(envelopes: DataFrame, silver_path: str, checkpoint: str,
