@@ -7,14 +7,14 @@ from hypothesis import strategies as st
 
 from vaxlake.functions.casts import to_double, to_int, to_long
 
-INT_RE = re.compile(r"^([+-]?[0-9]+)(\.[0-9]*)?$")
-DEC_RE = re.compile(r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$")
+INT_RE = re.compile(r"([+-]?[0-9]+)(\.[0-9]*)?")
+DEC_RE = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?")
 
 
 def python_int(text, bits):
     if text is None:
         return None
-    m = INT_RE.match(text.strip(" "))
+    m = INT_RE.fullmatch(text.strip(" "))
     if not m:
         return None
     value = int(m.group(1))
@@ -25,7 +25,7 @@ def python_double(text):
     if text is None:
         return None
     t = text.strip(" ")
-    return float(t) if DEC_RE.match(t) else None
+    return float(t) if DEC_RE.fullmatch(t) else None
 
 
 numbers = st.one_of(
