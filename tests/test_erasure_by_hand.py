@@ -6,9 +6,11 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from vaxlake.operators.nested import envelope_records
 from vaxlake.operators.refine import silver_from_records
-from vaxlake.plans.erasure import erase_patients, read_files, store_files
+from vaxlake.plans.erasure import erase_patients, read_elements, read_files, store_files, without_people
 from vaxlake.sources.silver import read_silver, write_silver
 
 DAY = dt.date(2022, 1, 1)
@@ -49,3 +51,21 @@ def test_requested_people_are_gone_and_all_else_stays(spark, tmp_path):
     assert erase_patients(requests, bronze, silver).collect() == []
     assert files_on_disk(bronze) == after
     assert erase_patients(requests.limit(0), bronze, silver).collect() == []
+
+
+def test_many_tasks_write_files_that_one_task_read(spark, tmp_path):
+    files = [(DAY, f"a/{i}.json", [hit(str(i), "ann")]) for i in range(40)]
+    store_files(spark.createDataFrame(files, "slice_day date, object_key string, id array<string>").coalesce(1), str(tmp_path))
+    tasks = {os.path.basename(f).split("-")[1] for f in files_on_disk(tmp_path)}
+    assert len(tasks) > 1
+    assert sorted((r["slice_day"], r["object_key"], r["id"]) for r in read_files(spark, str(tmp_path)).collect()) == sorted(files)
+
+
+def test_files_are_parsed_once_to_find_people_and_once_to_remove_them(spark, tmp_path):
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+    spark.createDataFrame(FILES, "slice_day date, object_key string, id array<string>").write.parquet(f"{tmp_path}/files")
+    files = spark.read.parquet(f"{tmp_path}/files")
+    left = without_people(files, spark.createDataFrame([("ann",)], "paciente_id string"))
+    assert parses(left) == 2 * parses(files.select(read_elements(F.col("id")).alias("elements")))

@@ -17,10 +17,12 @@ def store_files(files: DataFrame, path: str) -> None:
     """Write envelope files (slice_day, object_key, id), each in a folder of its own below its day.
 
     Only the files in ``files`` are replaced. Elements are written as JSON
-    strings, so unreadable ones keep their text.
+    strings, so unreadable ones keep their text. Opening files takes longer than
+    filling them, so they are dealt to all tasks, however few tasks read ``files``.
     """
     configure(files.sparkSession)
-    (files.select(F.col("slice_day").alias("date"), "object_key", to_json_keep_nulls(F.struct("id")).alias("value"))
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (files.repartition(tasks, *FILE).select(F.col("slice_day").alias("date"), "object_key", to_json_keep_nulls(F.struct("id")).alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
      .partitionBy("date", "object_key").text(path))
 
@@ -36,28 +38,40 @@ def person_of(hit: Column) -> Column:
     return F.from_json(hit, f"_source struct<{PERSON} string>")["_source"][PERSON]
 
 
-def readable_hits(element: Column) -> Column:
-    """The hit texts of an element that is a JSON object or an array of objects; NULL for any other element."""
-    hits = envelope_elements(element)
-    return F.when(F.forall(hits, lambda hit: F.coalesce(F.ltrim(hit).startswith("{"), F.lit(False))), hits)
+def read_elements(ids: Column) -> Column:
+    """Each element of an ``id`` list as its text and its hits: the text and the person of each.
+
+    ``hits`` is NULL unless the element is a JSON object or an array of objects.
+    Parsing is a transform of its own, since Spark would repeat it for every
+    use of its result within one function.
+    """
+    parsed = F.transform(ids, lambda text: F.struct(text.alias("text"), envelope_elements(text).alias("hits")))
+    is_object = lambda hit: F.coalesce(F.ltrim(hit).startswith("{"), F.lit(False))
+    with_person = lambda hit: F.struct(hit.alias("text"), person_of(hit).alias(PERSON))
+    return F.transform(parsed, lambda x: F.struct(
+        x["text"].alias("text"), F.when(F.forall(x["hits"], is_object), F.transform(x["hits"], with_person)).alias("hits")))
 
 
-def people_in_text(texts: DataFrame, requests: DataFrame) -> DataFrame:
-    """(slice_day, object_key, paciente_id) for every requested id that stands anywhere in ``text``.
+def people_in_files(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """(slice_day, object_key, paciente_id) for every requested id of a hit, or that stands anywhere in an unreadable element.
 
-    An id holds no quotation mark, so it lies within one piece between two of
-    them. The parts of a piece that are as long as some id are looked up by a
-    join, which stays cheap for any number of requests.
+    An id holds no quotation mark, so in a text it lies within one piece between
+    two of them. The parts of a piece that are as long as some id are looked up
+    by a join, which stays cheap for any number of requests.
     """
     lengths = [r[0] for r in requests.select(F.length(PERSON)).distinct().collect()]  # at most the longest id
-    pieces = texts.select(*FILE, F.explode(F.array_distinct(F.split("text", '"'))).alias("piece"))
+    hits = F.col("element.hits")
+    pieces = files.select(*FILE, F.explode(read_elements(F.col("id"))).alias("element")).select(
+        *FILE, hits.isNotNull().alias("is_id"),
+        F.explode(F.when(hits.isNotNull(), hits[PERSON]).otherwise(F.array_distinct(F.split("element.text", '"')))).alias("piece"))
 
     def parts(length: int) -> Column:
         starts = F.sequence(F.lit(1), F.length("piece") - length + 1)
         return F.when(F.length("piece") >= length, F.transform(starts, lambda start: F.substring("piece", start, length)))
 
-    found = pieces.select(*FILE, F.explode(F.array_compact(F.array(*map(parts, lengths)).cast("array<array<string>>"))).alias("parts")).select(*FILE, F.explode("parts").alias(PERSON))
-    return found.join(requests, PERSON, "left_semi").select(*FILE, PERSON)
+    in_text = F.array_compact(F.array(*map(parts, lengths)).cast("array<array<string>>"))
+    found = pieces.select(*FILE, F.explode(F.when(F.col("is_id"), F.array(F.array("piece"))).otherwise(in_text)).alias("parts"))
+    return found.select(*FILE, F.explode("parts").alias(PERSON)).join(requests, PERSON, "left_semi").select(*FILE, PERSON)
 
 
 def without_people(files: DataFrame, requests: DataFrame) -> DataFrame:
@@ -65,24 +79,21 @@ def without_people(files: DataFrame, requests: DataFrame) -> DataFrame:
 
     Kept hits stay equal as JSON, and elements that lose nothing keep their text.
     """
-    elements = files.select(*FILE, F.explode("id").alias("text")).where(F.col("text").isNotNull()).withColumn("hits", readable_hits(F.col("text")))
-    in_hits = elements.select(*FILE, F.explode("hits").alias("hit")).select(*FILE, person_of(F.col("hit")).alias(PERSON)).join(
-        requests, PERSON, "left_semi").select(*FILE, PERSON)
     # A file is one page, so the people in it are few.
-    gone = in_hits.union(people_in_text(elements.where(F.col("hits").isNull()), requests)).groupBy(*FILE).agg(F.collect_set(PERSON).alias("gone"))
+    gone = people_in_files(files, requests).groupBy(*FILE).agg(F.collect_set(PERSON).alias("gone"))
 
     def remaining(element: Column) -> Column:
-        hits = readable_hits(element)
-        kept = F.filter(hits, lambda hit: ~F.coalesce(F.array_contains("gone", person_of(hit)), F.lit(False)))
-        rest = (F.when(F.size(kept) == F.size(hits), element)
-                .when(F.ltrim(element).startswith("["), F.concat(F.lit("["), F.array_join(kept, ", "), F.lit("]"))))
-        unreadable = element.isNotNull() & hits.isNull()
-        return F.struct(F.when(unreadable, F.when(~F.exists("gone", lambda person: F.contains(element, person)), element)).otherwise(rest).alias("text"),
+        text, hits = element["text"], element["hits"]
+        kept = F.filter(hits, lambda hit: ~F.coalesce(F.array_contains("gone", hit[PERSON]), F.lit(False)))
+        rest = (F.when(F.size(kept) == F.size(hits), text)
+                .when(F.ltrim(text).startswith("["), F.concat(F.lit("["), F.array_join(kept["text"], ", "), F.lit("]"))))
+        unreadable = text.isNotNull() & hits.isNull()
+        return F.struct(F.when(unreadable, F.when(~F.exists("gone", lambda person: F.contains(text, person)), text)).otherwise(rest).alias("text"),
                         (F.coalesce(F.size(hits), F.lit(0)) - F.coalesce(F.size(kept), F.lit(0))).alias("removed"),
-                        F.when(element.isNull(), 0).otherwise(F.coalesce(F.size(kept), F.lit(0))).alias("kept"),
-                        unreadable.alias("unreadable"), element.isNull().alias("was_null"))
+                        F.when(text.isNull(), 0).otherwise(F.coalesce(F.size(kept), F.lit(0))).alias("kept"),
+                        unreadable.alias("unreadable"), text.isNull().alias("was_null"))
 
-    left = files.join(gone, FILE).withColumn("rest", F.transform("id", remaining))
+    left = files.join(gone, FILE).withColumn("rest", F.transform(read_elements(F.col("id")), remaining))
     total = lambda value: F.aggregate("rest", F.lit(0).cast("long"), lambda sum_, x: sum_ + value(x))
     return left.select(
         *FILE, F.transform(F.filter("rest", lambda x: x["was_null"] | x["text"].isNotNull()), lambda x: x["text"]).alias("id"),
