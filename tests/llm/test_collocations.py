@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from vaxlake.llm.collocations import PhraseTrie, collocations, frequent_phrases, range_splitters, weakest_cuts
+from vaxlake.llm.collocations import (ENTRIES, PhraseTrie, collocations, dealt_entries, frequent_phrases, numbered_words,
+                                       range_splitters, weakest_cuts)
 from vaxlake.llm.lm_scoring import packed
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -99,3 +100,18 @@ def test_ranges_that_cut_a_phrase_apart_count_it_whole(spark):
     assert len(inside) > 3
     got = {tuple(r["ids"]): r["count"] for r in frequent_phrases(blocks, 30_000, 40, min_count=20, trie_windows=200).collect()}
     assert got == {p: n for p, n in counts.items() if n >= 20} and got[1, 2] == 6000
+
+
+def test_frequent_words_of_all_blocks_get_one_number_each(spark):
+    vocabularies = {b: {(lang, f"w{i}"): 1 + (i * b) % 7 for i in range(0, 60, b) for lang in ("en", "dé\n", "")[:b]} for b in (1, 2, 3)}
+    rows = [(b, *map(list, zip(*((lang, word, n) for (lang, word), n in found.items())))) for b, found in vocabularies.items()]
+    blocks = spark.createDataFrame(rows, "block long, langs array<string>, words array<string>, counts array<long>")
+    words, numbered = numbered_words(blocks, 5, min_count=6)
+    totals = sum((Counter(found) for found in vocabularies.values()), Counter())
+    frequent = {(r["lang"], r["word"]): r for r in words.collect()}
+    assert {w: r["count"] for w, r in frequent.items()} == {w: n for w, n in totals.items() if n >= 6}
+    assert len({r["id"] for r in frequent.values()} - {0}) == len(frequent)
+    got = {r["block"]: {x["number"]: x["id"] for x in r["ids"]} for r in numbered.collect()}
+    assert got == {b: {i: frequent[w]["id"] for i, w in enumerate(found, 1) if w in frequent} for b, found in vocabularies.items()}
+    dealt = blocks.select("block", "langs", "words", "counts").mapInArrow(lambda batches: dealt_entries(batches, 5), ENTRIES)
+    assert dealt.count() <= 5 * len(vocabularies)

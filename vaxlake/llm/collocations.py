@@ -16,9 +16,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +46,8 @@ WINDOW_BYTES = WORD_BYTES * LONGEST
 CONTAINER_WINDOWS = 16_384
 TRIE_WINDOWS = 1_000_000
 RANGE_WINDOWS = 2_000_000
+# Entries of block vocabularies that are numbered in one task.
+PART_ENTRIES = 1_000_000
 # Words whose windows are built at once.
 SLICE_WORDS = 1_000_000
 # Splitters come from this many blocks, or this share of them if that is more.
@@ -50,6 +55,8 @@ SAMPLED_BLOCKS, SAMPLED_SHARE = 16, 0.03
 MARKS_PER_RANGE = 50
 
 BLOCK = "block long, body binary, langs array<string>, words array<string>, counts array<long>"
+ENTRIES = "part int, block long, langs array<string>, sizes array<int>, words binary, numbers binary, counts binary"
+NUMBERED = "block long, numbers array<int>, ids array<long>, frequent array<struct<lang string, word string, count long, id long>>"
 PIECE = "part int, windows binary, counts binary"
 PHRASE = "ids array<long>, count long"
 
@@ -109,6 +116,66 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                        F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(encode, BLOCK)
 
 
+def dealt_entries(blocks: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The vocabulary of each block, cut into ``parts`` by the hash of the word; a part has its words by language."""
+    for batch in blocks:
+        for block, langs, words, counts in zip(*(batch.column(c) for c in ("block", "langs", "words", "counts"))):
+            langs, words = langs.values.dictionary_encode(), np.array(words.values.to_pylist(), object)
+            counts, lang = counts.values.to_numpy(), langs.indices.to_numpy()
+            part = (pd.util.hash_array(words, categorize=False) % parts).astype(np.int32)
+            order = np.lexsort((lang, part))
+            rows = []
+            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(own):
+                    found, sizes = np.unique(lang[own], return_counts=True)
+                    rows.append((part[own[0]], block.as_py(), langs.dictionary.take(pa.array(found)).to_pylist(), sizes.tolist(),
+                                 zstandard.compress(" ".join(words[own]).encode(), 1), packed((own + 1).astype(np.uint32)), packed(counts[own])))
+            if rows:
+                kinds = (pa.int32(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                                 ["part", "block", "langs", "sizes", "words", "numbers", "counts"])
+
+
+def numbered_entries(entries: pa.Table, parts: int, min_count: int) -> pa.Table:
+    """Corpus numbers for the frequent words of one part, and for each block which of its words have them.
+
+    More frequent words get smaller numbers, so that most windows pack well.
+    """
+    names: list[tuple[str, bytes]] = [("", b"")]
+    known: dict[str, Numbers] = {}
+    blocks = []
+    for entry in entries.select(["block", "langs", "sizes", "words", "numbers", "counts"]).to_batches(max_chunksize=1_000):
+        for block, langs, sizes, words, numbers, counts in zip(*(c.to_pylist() for c in entry.columns)):
+            words = iter(zstandard.decompress(words).split(b" "))
+            places = np.concatenate([np.fromiter(map(known.setdefault(lang, Numbers(lang, names)).__getitem__, islice(words, size)), np.int64, size)
+                                     for lang, size in zip(langs, sizes)])
+            blocks.append((block, unpacked(numbers, np.uint32), places, unpacked(counts, np.int64)))
+    totals = np.zeros(len(names), np.int64)
+    for _, _, places, counts in blocks:
+        totals[places] += counts
+    frequent = np.argsort(-totals, kind="stable")[:np.count_nonzero(totals >= min_count)]
+    ids = np.zeros(len(names), np.int64)
+    ids[frequent] = np.arange(len(frequent)) * parts + entries["part"][0].as_py() + 1
+    rows = [(None, None, None, [{"lang": names[i][0], "word": names[i][1].decode(), "count": totals[i], "id": ids[i]} for i in frequent])]
+    rows += [(block, numbers[ids[places] > 0].astype(np.int32), ids[places][ids[places] > 0], None) for block, numbers, places, _ in blocks]
+    entry = pa.struct([("lang", pa.string()), ("word", pa.string()), ("count", pa.int64()), ("id", pa.int64())])
+    kinds = (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(entry))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["block", "numbers", "ids", "frequent"])
+
+
+def numbered_words(blocks: DataFrame, parts: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent words (lang, word, count, id), and per block the ``number`` and ``id`` of each of its frequent words.
+
+    Whole pieces of vocabularies are shuffled: a word comes once per block, far too often for a row each.
+    """
+    entries = blocks.select("block", "langs", "words", "counts").mapInArrow(lambda batches: dealt_entries(batches, parts), ENTRIES)
+    numbered = written(entries.groupBy("part").applyInArrow(lambda table: numbered_entries(table, parts, min_count), NUMBERED), "frequent-words")
+    pairs = lambda x: F.zip_with(x["numbers"], x["ids"], lambda number, id_: F.struct(number.alias("number"), id_.alias("id")))
+    by_block = numbered.where(F.col("block").isNotNull()).groupBy("block").agg(F.collect_list(F.struct("numbers", "ids")).alias("pieces"))
+    return (numbered.where(F.col("block").isNull()).select(F.explode("frequent").alias("entry")).select("entry.*"),
+            by_block.select("block", F.flatten(F.transform("pieces", pairs)).alias("ids")))
+
+
 class PhraseTrie:
     """Counts of word windows (word numbers of ``WORD_BYTES`` each, big-endian) in containers by prefix."""
 
@@ -320,19 +387,14 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, kept: int = KEPT_P
     frequent phrase, then to the first in byte order.
     """
     blocks = written(word_blocks(docs), "word-blocks")
-    vocabulary = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "entry")).select(
-        "block", (F.col("place") + 1).alias("number"), F.col("entry.langs").alias("lang"), F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    totals = checkpointed(vocabulary.groupBy("lang").agg(F.sum("count").alias("n")))
-    # A word has one row per block here, so no word fills a task. The place of its first row serves as its number.
-    by_word = Window.partitionBy("lang", "word")
-    frequent = written(
-        vocabulary.withColumn("count", F.sum("count").over(by_word)).where(F.col("count") >= min_count)
-        .withColumn("row", F.monotonically_increasing_id()).withColumn("id", F.min("row").over(by_word) + 1), "frequent-words")
-    words = checkpointed(frequent.select("lang", "word", "count", "id").distinct())
-    numbered = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("ids"))
+    entries = blocks.select(F.explode(F.arrays_zip("langs", "counts")).alias("entry"))
+    totals = checkpointed(entries.groupBy(F.col("entry.langs").alias("lang")).agg(F.sum("entry.counts").alias("n"), F.count(F.lit(1)).alias("entries")))
+    n_words, n_entries = (n or 0 for n in totals.agg(F.sum("n"), F.sum("entries")).first())
+    totals = totals.select("lang", "n")
+    width = shuffle_width(docs.sparkSession)
+    words, numbered = numbered_words(blocks, max(width, math.ceil(n_entries / PART_ENTRIES)), min_count)
     texts = written(blocks.select("block", "body").join(numbered, "block").select("body", "ids"), "numbered-blocks")
-    n_words = totals.agg(F.sum("n")).first()[0] or 0
-    ranges = max(shuffle_width(docs.sparkSession), math.ceil(n_words / RANGE_WINDOWS))
+    ranges = max(width, math.ceil(n_words / RANGE_WINDOWS))
     phrases = checkpointed(spelled(frequent_phrases(texts, n_words, ranges, min_count), words))
     parts = phrases.union(words.select("lang", F.array("word"), "count"))
     scored = weakest_cuts(phrases, parts, totals).join(covered_counts(phrases), ["lang", "words"], "left")
